@@ -1 +1,19 @@
 """DataFrame-to-DataFrame operators of the pipeline, grouped by subject."""
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the queries that ship a reference SQL statement (DuckDB dialect)."""
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of a query, over tables registered under their source names.
+
+    Each statement states what its query returns for the example parameters
+    (as_of 2011-12-31) and is used to test the DataFrame implementation.
+    """
+    return (_HERE / f"{name}.sql").read_text()
