@@ -42,7 +42,7 @@ class PageRankParams:
     tolerance: float = 1e-9
     max_iterations: int = 400
     # Iterations chained lazily between convergence checks and checkpoints.
-    check_every: int = 4
+    check_every: int = 10
     # Graphs with at most this many edges are solved inside one task; larger
     # ones are iterated as distributed joins. The bound keeps every task's
     # input proven small.

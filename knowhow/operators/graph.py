@@ -161,20 +161,27 @@ def _distributed_pagerank(
     while ran < total:
         chunk = min(params.check_every, total - ran)
         s = state
+        # Each step reads the previous vector three times, and Catalyst plans
+        # are trees: chaining steps lazily would copy every earlier step into
+        # each reference. Checkpointing each step's vector keeps the plan of
+        # the next step small and bounds what a lost executor recomputes.
         for _ in range(chunk):
-            s = step(s.drop("x_prev") if "x_prev" in s.columns else s, active_edges)
+            s = _stable(step(s.drop("x_prev") if "x_prev" in s.columns else s, active_edges))
         ran += chunk
-        s = _stable(s)
         if iterations is not None or ran >= total:
             state = s
             break
-        change = s.groupBy(*keys).agg(F.max(F.abs(F.col("x") - F.col("x_prev")) / F.col("x")).alias("change"))
-        converged = _stable(change.where(F.col("change") <= params.tolerance).select(*keys))
-        done.append(_stable(s.join(F.broadcast(converged), keys, "left_semi").select(*keys, "node", "x")))
-        state = _stable(s.join(F.broadcast(converged), keys, "left_anti").drop("x_prev"))
+        change = s.groupBy(*keys).agg(
+            (F.max(F.abs(F.col("x") - F.col("x_prev")) / F.col("x")) <= params.tolerance).alias("converged")
+        )
+        s = _stable(s.join(change, keys))
+        done.append(s.where("converged").select(*keys, "node", "x"))
+        state = s.where(~F.col("converged")).drop("x_prev", "converged")
         if state.isEmpty():
             break
-        active_edges = active_edges.join(F.broadcast(converged), keys, "left_anti")
+        active_edges = active_edges.join(
+            F.broadcast(s.where("converged").select(*keys).distinct()), keys, "left_anti"
+        )
     result = state.select(*keys, "node", "x")
     for part in done:
         result = result.unionByName(part)
