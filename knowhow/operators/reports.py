@@ -12,7 +12,7 @@ from knowhow.operators.tags import tag_list, top_tags
 from knowhow.sources.tables import Sources
 
 
-def _carrying_questions(questions: DataFrame, tags: DataFrame, k: int) -> DataFrame:
+def carrying_questions(questions: DataFrame, tags: DataFrame, k: int) -> DataFrame:
     """``(question_id, tag)`` for each hot tag a question carries (once per question)."""
     hot = top_tags(tags, k).select(F.col("tag_name").alias("tag"))
     return questions.select(
@@ -27,7 +27,7 @@ def weekly_tag_activity(questions: DataFrame, answers: DataFrame, votes: DataFra
     and counted in their own week; votes on missing posts never count.
     Returns ``(tag, week, questions, answers, up_votes, down_votes)``.
     """
-    qt = _carrying_questions(questions, tags, params.top_k)
+    qt = carrying_questions(questions, tags, params.top_k)
 
     def wk(c: str):
         return week_of_ts(c, params.origin, params.week_days)

@@ -8,6 +8,8 @@ skew of the raw vote table.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -145,3 +147,43 @@ def top_experts_per_tag(scores: DataFrame, n: int = 10) -> DataFrame:
         .where(F.col("position") <= n)
         .select("tag", F.col("position").cast("int"), "user_id", "score600")
     )
+
+
+@dataclass(frozen=True)
+class VoteScoreState:
+    """Stored vote scores of early answers and the vote ids already counted in them."""
+
+    scores: DataFrame  # (id, score600, score120, acception)
+    applied: DataFrame  # (id) of every counted vote row
+
+
+def apply_vote_batch(state: VoteScoreState | None, batch: DataFrame, early: DataFrame, params: Params) -> VoteScoreState:
+    """Merge a newly arrived batch of vote rows into stored vote scores.
+
+    Vote ids already applied (or repeated inside the batch) count once, so
+    applying a batch twice changes nothing and batches may come in any order;
+    the result equals :func:`answer_vote_scores` over all votes seen.
+    """
+    fresh = batch.select("id", "post_id", "vote_type_id", "creation_date").dropDuplicates(["id"])
+    if state is not None:
+        fresh = fresh.join(state.applied, "id", "left_anti")
+    fresh = fresh.persist()
+    delta = answer_vote_scores(early, fresh, params).select("id", "score600", "score120", "acception")
+    applied = fresh.select("id")
+    if state is None:
+        return VoteScoreState(delta, applied)
+    old = state.scores.select(
+        "id", F.col("score600").alias("o600"), F.col("score120").alias("o120"), F.col("acception").alias("oacc")
+    )
+    merged = old.join(delta, "id", "full").select(
+        "id",
+        (F.coalesce("o600", F.lit(0)) + F.coalesce("score600", F.lit(0))).cast("long").alias("score600"),
+        (F.coalesce("o120", F.lit(0)) + F.coalesce("score120", F.lit(0))).cast("long").alias("score120"),
+        (F.coalesce("oacc", F.lit(0)) + F.coalesce("acception", F.lit(0))).cast("long").alias("acception"),
+    )
+    return VoteScoreState(merged, state.applied.unionByName(applied))
+
+
+def answer_scores_from_state(early: DataFrame, state: VoteScoreState, params: Params) -> DataFrame:
+    """Answer scores (``id, span, score, acception``) from incrementally maintained vote scores."""
+    return answer_scores(early, state.scores, params).select("id", "span", "score", "acception")

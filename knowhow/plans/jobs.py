@@ -374,3 +374,17 @@ def upsert_judged_ratings(spark: SparkSession, location: str) -> DataFrame:
     path = new_work_dir(spark, "judged")
     table = st.write_stage(cohort, path)
     return st.write_stage(st.upsert_judged_week(table, judged), path)
+
+
+def resume_pagerank_timeline(spark: SparkSession, location: str) -> DataFrame:
+    """The weekly PageRank timeline computed in two runs: stopped mid-calendar, then resumed."""
+    s, store = _preprocessed(spark, location)
+    runs.pagerank_timeline_run(spark, s.src, s.params, store, through_week=s.params.n_weeks // 2)
+    return runs.pagerank_timeline_run(spark, s.src, s.params, store)
+
+
+def resume_rating_replay(spark: SparkSession, location: str) -> DataFrame:
+    """The rating history computed in two runs: stopped mid-calendar, then resumed from the stored state."""
+    s, store = _preprocessed(spark, location)
+    runs.rating_history_run(spark, s.src, s.params, store, through_week=s.params.n_weeks // 2 - 3)
+    return runs.rating_history_run(spark, s.src, s.params, store)

@@ -76,74 +76,131 @@ def preprocess_stage(spark: SparkSession, sources: Sources, params: Params, stor
     return st.read_stage(spark, layout.preprocess("user_tag_scores"))
 
 
-def _week_chunks(params: Params, chunk_weeks: int) -> list[tuple[int, int]]:
-    return [(a, min(a + chunk_weeks, params.n_weeks)) for a in range(0, params.n_weeks, chunk_weeks)]
+CHUNK_PREFIX = "weeks="
+
+
+def _chunk_name(a: int, b: int) -> str:
+    return f"{CHUNK_PREFIX}{a:05d}-{b:05d}"
+
+
+def stored_chunks(spark: SparkSession, folder: str) -> list[tuple[int, int]]:
+    """Complete week chunks ``[a, b)`` stored under ``folder``, in week order."""
+    chunks = []
+    for name in st.list_children(spark, folder):
+        if name.startswith(CHUNK_PREFIX) and st.stage_done(spark, f"{folder}/{name}"):
+            a, b = name[len(CHUNK_PREFIX) :].split("-")
+            chunks.append((int(a), int(b)))
+    return sorted(chunks)
+
+
+def _covered_prefix(chunks: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The stored chunks that cover weeks from 0 without a gap."""
+    prefix, end = [], 0
+    for a, b in chunks:
+        if a == end:
+            prefix.append((a, b))
+            end = b
+    return prefix
+
+
+def _todo(params: Params, chunk_weeks: int, done: list[tuple[int, int]], through_week: int | None) -> list[tuple[int, int]]:
+    start = done[-1][1] if done else 0
+    stop = params.n_weeks if through_week is None else min(params.n_weeks, through_week + 1)
+    return [(a, min(a + chunk_weeks, stop)) for a in range(start, stop, chunk_weeks)]
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def pagerank_timeline_run(
+    spark: SparkSession,
+    sources: Sources,
+    params: Params,
+    store: str,
+    chunk_weeks: int = 26,
+    through_week: int | None = None,
+) -> DataFrame:
+    """Weekly PageRank per hot tag, stored chunk by chunk of weeks; returns the stored timeline.
+
+    Stores the weekly edges once and every finished chunk of the timeline. A
+    run continues after the last stored week (converged values do not depend
+    on where the iteration started) and stops after ``through_week`` when it
+    is given.
+    """
+    layout = Layout(store)
+    edges_path = layout.path("pagerank", "weekly_edges")
+    if not st.stage_done(spark, edges_path):
+        st.write_stage(_stored_stages(spark, sources, params, layout).weekly_edges, edges_path)
+    cumulative = rk.cumulative_edges(st.read_stage(spark, edges_path), params)
+    folder = layout.path("pagerank", "timeline")
+    done = _covered_prefix(stored_chunks(spark, folder))
+    for a, b in _todo(params, chunk_weeks, done, through_week):
+        part = cumulative.where((F.col("week") >= a) & (F.col("week") < b))
+        st.write_stage(gr.pagerank_timeline(part, params), f"{folder}/{_chunk_name(a, b)}")
+    chunks = _covered_prefix(stored_chunks(spark, folder))
+    return _union([st.read_stage(spark, f"{folder}/{_chunk_name(a, b)}") for a, b in chunks])
 
 
 def pagerank_replay(
-    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 16
+    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 26
 ) -> DataFrame:
-    """Weekly PageRank per hot tag, stored in week chunks; returns each member's value at the judge week.
+    """Each cohort member's PageRank times node count at the judge week, stored per tag.
 
-    Stores the cohort with judge dates, the timeline chunk by chunk (a
-    finished chunk is skipped on restart) and the per-tag result, which a
-    rerun replaces.
+    Stores the cohort with judge dates, the timeline (see
+    :func:`pagerank_timeline_run`) and the result, which a rerun replaces.
     """
     layout = Layout(store)
     stages = _stored_stages(spark, sources, params, layout)
     judges = st.write_stage(stages.judge_dates, layout.path("pagerank", "judges"))
-    edges = st.write_stage(stages.weekly_edges, layout.path("pagerank", "weekly_edges"))
-    cumulative = rk.cumulative_edges(edges, params)
-    for a, b in _week_chunks(params, chunk_weeks):
-        chunk = layout.path("pagerank", "timeline", f"chunk={a:05d}")
-        if st.stage_done(spark, chunk):
-            continue
-        part = cumulative.where((F.col("week") >= a) & (F.col("week") < b))
-        st.write_stage(gr.pagerank_timeline(part, params), chunk)
-    timeline = _read_chunks(spark, layout.path("pagerank", "timeline"), params, chunk_weeks)
+    timeline = pagerank_timeline_run(spark, sources, params, store, chunk_weeks)
     result = gr.pagerank_at_judge_date(timeline, judges, params)
     return st.write_stage(result, layout.path("pagerank", "result"))
 
 
-def _read_chunks(spark: SparkSession, folder: str, params: Params, chunk_weeks: int) -> DataFrame:
-    parts = [st.read_stage(spark, f"{folder}/chunk={a:05d}") for a, _ in _week_chunks(params, chunk_weeks)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def rating_replay_run(
-    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 16
+def rating_history_run(
+    spark: SparkSession,
+    sources: Sources,
+    params: Params,
+    store: str,
+    chunk_weeks: int = 26,
+    through_week: int | None = None,
 ) -> DataFrame:
-    """Replay all matches per tag in week chunks, each seeded from the stored state.
+    """Replay matches per tag chunk by chunk of weeks; returns the stored rating history.
 
-    Stores the roster, the rating history of every finished chunk (each
-    week's changed ratings; the state after a week is every user's latest
-    rating up to it) and the judged values. A stopped replay resumes after the
-    last finished chunk and reaches the same ratings.
+    The roster is stored once. Each chunk is seeded with the state after the
+    previous chunks (every user's latest stored rating) and stored when
+    finished, so a stopped replay resumes after its last stored week, applies
+    no week twice and reaches the same ratings as one uninterrupted replay.
     """
     layout = Layout(store)
+    roster_path = layout.path("rating", "roster")
     stages = _stored_stages(spark, sources, params, layout)
-    roster = st.write_stage(stages.rating_roster, layout.path("rating", "roster"))
+    if not st.stage_done(spark, roster_path):
+        st.write_stage(stages.rating_roster, roster_path)
+    roster = st.read_stage(spark, roster_path)
     matches = rt.weekly_matches(stages.accepted_answerers, roster, params)
-    history_dir = layout.path("rating", "history")
-    done: list[DataFrame] = []
-    for a, b in _week_chunks(params, chunk_weeks):
-        chunk = f"{history_dir}/chunk={a:05d}"
-        if not st.stage_done(spark, chunk):
-            state = None
-            if done:
-                prior = done[0]
-                for d in done[1:]:
-                    prior = prior.unionByName(d)
-                state = rt.latest_ratings(prior).select("tag", "user_id", "mu", "sigma")
-            part = matches.where((F.col("week") >= a) & (F.col("week") < b))
-            st.write_stage(rt.rating_replay(part, params, state), chunk)
-        done.append(st.read_stage(spark, chunk))
-    history = done[0]
-    for d in done[1:]:
-        history = history.unionByName(d)
+    folder = layout.path("rating", "history")
+    done = _covered_prefix(stored_chunks(spark, folder))
+    for a, b in _todo(params, chunk_weeks, done, through_week):
+        stored = [st.read_stage(spark, f"{folder}/{_chunk_name(x, y)}") for x, y in done]
+        state = rt.latest_ratings(_union(stored)).select("tag", "user_id", "mu", "sigma") if stored else None
+        part = matches.where((F.col("week") >= a) & (F.col("week") < b))
+        st.write_stage(rt.rating_replay(part, params, state), f"{folder}/{_chunk_name(a, b)}")
+        done.append((a, b))
+    return _union([st.read_stage(spark, f"{folder}/{_chunk_name(a, b)}") for a, b in done])
+
+
+def rating_replay_run(
+    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 26
+) -> DataFrame:
+    """Each cohort member's conservative skill at the judge week, from the stored replay."""
+    layout = Layout(store)
+    history = rating_history_run(spark, sources, params, store, chunk_weeks)
+    roster = st.read_stage(spark, layout.path("rating", "roster"))
     result = rt.rating_at_judge_date(history, roster, params)
     return st.write_stage(result, layout.path("rating", "result"))
 
