@@ -36,6 +36,10 @@ def answer_ranks(answers: DataFrame, users: DataFrame, scores: DataFrame, params
     activity cutoff, community-owned ones included; a missing score is 0. Equal
     score on the same UTC day share a rank. Returns ``(parent_id, answer_id,
     owner_user_id, rank)``.
+
+    A dense rank depends only on the distinct ``(score, day)`` keys of a
+    question, so those keys are ranked (after a map-side distinct that
+    collapses questions with very many answers) and joined back.
     """
     u = users.select(F.col("id").alias("owner_user_id"), F.col("creation_date").alias("signed_up"))
     a = answers.select(F.col("id").alias("answer_id"), "parent_id", "owner_user_id", "creation_date")
@@ -43,19 +47,20 @@ def answer_ranks(answers: DataFrame, users: DataFrame, scores: DataFrame, params
         (F.col("creation_date") >= F.col("signed_up")) & (F.col("creation_date") <= ts_literal(params.activity_cutoff))
     )
     s = scores.select(F.col("id").alias("answer_id"), "scores")
+    keyed = counted.join(s, "answer_id", "left").select(
+        "parent_id",
+        "answer_id",
+        "owner_user_id",
+        F.coalesce("scores", F.lit(0)).alias("score"),
+        utc_day_number("creation_date").alias("day"),
+    )
     w = Window.partitionBy("parent_id").orderBy(F.desc("score"), F.asc("day"))
-    return (
-        counted.join(s, "answer_id", "left")
-        .select(
-            "parent_id",
-            "answer_id",
-            "owner_user_id",
-            F.coalesce("scores", F.lit(0)).alias("score"),
-            utc_day_number("creation_date").alias("day"),
-        )
+    ranked_keys = (
+        keyed.select("parent_id", "score", "day")
+        .distinct()
         .withColumn("rank", F.dense_rank().over(w).cast("long"))
-        .select("parent_id", "answer_id", "owner_user_id", "rank")
     )
+    return keyed.join(ranked_keys, ["parent_id", "score", "day"]).select("parent_id", "answer_id", "owner_user_id", "rank")
 
 
 def question_rankings(hot_questions: DataFrame, ranks: DataFrame, questions: DataFrame) -> DataFrame:

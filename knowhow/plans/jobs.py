@@ -363,17 +363,10 @@ def expert_dataset_full_run(spark: SparkSession, location: str) -> DataFrame:
 
 
 def upsert_judged_ratings(spark: SparkSession, location: str) -> DataFrame:
-    """One row per member and tag, filled with both values as judge weeks close."""
+    """One stored row per member and tag, filled with both values by key as judge weeks close."""
     s = _stages(spark, location)
-    cohort = s.judge_dates.select(
-        "tag", "user_id", "judge_date", F.lit(0.0).alias("pagerank"), F.lit(0.0).alias("ts")
-    )
-    judged = s.pagerank_at_judge_date.join(
-        s.rating_at_judge_date.select("tag", "user_id", "ts"), ["tag", "user_id"], "left"
-    ).select("tag", "user_id", "pagerank", F.coalesce("ts", F.lit(0.0)).alias("ts"))
-    path = new_work_dir(spark, "judged")
-    table = st.write_stage(cohort, path)
-    return st.write_stage(st.upsert_judged_week(table, judged), path)
+    table = runs.judged_values(s.judge_dates, s.pagerank_timeline, s.rating_replay, s.rating_roster, s.params)
+    return st.write_stage(table, new_work_dir(spark, "judged"))
 
 
 def resume_pagerank_timeline(spark: SparkSession, location: str) -> DataFrame:

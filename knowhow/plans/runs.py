@@ -235,3 +235,18 @@ def expert_dataset_full_run(spark: SparkSession, sources: Sources, params: Param
     if not st.is_complete(spark, layout.path("export", "by_tag")):
         export_expert_dataset(spark, sources, params, store)
     return st.read_by_tag(spark, layout.path("export", "by_tag"))
+
+
+def judged_values(judges: DataFrame, timeline: DataFrame, history: DataFrame, roster: DataFrame, params: Params) -> DataFrame:
+    """One row per cohort member and tag with PageRank and skill at the judge week (0 when absent).
+
+    Starts from every member at 0 and merges the values by key, as each judge
+    week's members would be filled in when that week closes.
+    """
+    table = judges.select("tag", "user_id", "judge_date", F.lit(0.0).alias("pagerank"), F.lit(0.0).alias("ts"))
+    pg = gr.pagerank_at_judge_date(timeline, judges, params)
+    skill = rt.rating_at_judge_date(history, roster, params).select("tag", "user_id", "ts")
+    judged = pg.join(skill, ["tag", "user_id"], "left").select(
+        "tag", "user_id", "pagerank", F.coalesce("ts", F.lit(0.0)).alias("ts")
+    )
+    return st.upsert_judged_week(table, judged)
