@@ -248,3 +248,117 @@ def pagerank_at_judge_date(timeline: DataFrame, judges: DataFrame, params: Param
         "judge_date",
         F.when(in_calendar, F.coalesce("scaled", F.lit(0.0))).otherwise(F.lit(0.0)).alias("pagerank"),
     )
+
+
+def warm_power_iteration(
+    src: np.ndarray,
+    tar: np.ndarray,
+    weight: np.ndarray,
+    start_nodes: np.ndarray,
+    start_values: np.ndarray,
+    damping: float,
+    tolerance: float,
+    max_iterations: int,
+) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Power iteration from a given start with the loose stopping rule ``sum|x' - x| < N * tolerance``.
+
+    Nodes missing from the start get ``1/N``; the start is normalised to sum
+    1. Returns ``(nodes, values, converged)``.
+    """
+    nodes, idx = np.unique(np.concatenate([src, tar]), return_inverse=True)
+    n = len(nodes)
+    s_idx, t_idx = idx[: len(src)], idx[len(src) :]
+    out = np.bincount(s_idx, weights=weight, minlength=n)
+    p = weight / out[s_idx]
+    dangling = out == 0
+    x = np.full(n, 1.0 / n)
+    if len(start_nodes):
+        pos = np.searchsorted(nodes, start_nodes)
+        ok = (pos < n) & (nodes[np.minimum(pos, n - 1)] == start_nodes)
+        x[pos[ok]] = start_values[ok]
+    x = x / x.sum()
+    for _ in range(max_iterations):
+        nxt = damping * (np.bincount(t_idx, weights=x[s_idx] * p, minlength=n) + x[dangling].sum() / n) + (
+            1.0 - damping
+        ) / n
+        err = np.abs(nxt - x).sum()
+        x = nxt
+        if err < n * tolerance:
+            return nodes, x, True
+    return nodes, x, False
+
+
+SEQUENTIAL_SCHEMA = T.StructType(
+    [
+        T.StructField("tag", T.StringType()),
+        T.StructField("user_id", T.LongType()),
+        T.StructField("pagerank", T.DoubleType()),
+        T.StructField("n_nodes", T.LongType()),
+        T.StructField("converged", T.BooleanType()),
+    ]
+)
+
+
+def sequential_pagerank_timeline(
+    cumulative: DataFrame,
+    params: Params,
+    tolerance: float = 1e-6,
+    max_iterations: int = 200,
+) -> DataFrame:
+    """Warm-started weekly PageRank per tag, with the loose stopping rule and keep-previous fallback.
+
+    Week ``w`` of a tag starts from the vector held after week ``w - 1`` (new
+    nodes at ``1/N``). A week that does not converge within
+    ``max_iterations`` keeps the previous vector, so its new nodes have no
+    value. Tags are independent. Weeks are chained in order and each week's
+    graphs are solved in parallel, one tag graph per task (the graphs are
+    checked against ``max_local_edges``). Returns ``(tag, week, user_id,
+    pagerank, n_nodes, converged)``: the vector held after each week.
+    """
+    spark = cumulative.sparkSession
+    damping = params.pagerank.damping
+    bound = params.pagerank.max_local_edges
+
+    def solve(pdf: pd.DataFrame) -> pd.DataFrame:
+        edges = pdf[pdf["kind"] == 1]
+        prev = pdf[pdf["kind"] == 0]
+        tag = pdf["tag"].iloc[0]
+        if edges.empty:
+            return pd.DataFrame(columns=[f.name for f in SEQUENTIAL_SCHEMA.fields])
+        nodes, x, ok = warm_power_iteration(
+            edges["src"].to_numpy(np.int64),
+            edges["tar"].to_numpy(np.int64),
+            edges["weight"].to_numpy(np.float64),
+            prev["src"].to_numpy(np.int64),
+            prev["weight"].to_numpy(np.float64),
+            damping,
+            tolerance,
+            max_iterations,
+        )
+        n = len(nodes)
+        if not ok:
+            nodes, x = prev["src"].to_numpy(np.int64), prev["weight"].to_numpy(np.float64)
+        return pd.DataFrame(
+            {"tag": tag, "user_id": nodes, "pagerank": x, "n_nodes": np.full(len(nodes), n, dtype=np.int64), "converged": ok}
+        )
+
+    sizes = cumulative.groupBy("tag", "week").agg(F.count(F.lit(1)).alias("n_edges"))
+    if not sizes.where(F.col("n_edges") > bound).isEmpty():
+        raise ValueError("a weekly graph exceeds max_local_edges; use pagerank_timeline for graphs of that size")
+    edges = cumulative.select("tag", "week", "src", "tar", F.col("weight").cast("double").alias("weight"))
+    held = spark.createDataFrame([], "tag string, src long, weight double")
+    weeks = []
+    for w in range(params.n_weeks):
+        rows = (
+            edges.where(F.col("week") == w)
+            .select("tag", "src", "tar", "weight", F.lit(1).alias("kind"))
+            .unionByName(held.select("tag", "src", F.lit(None).cast("long").alias("tar"), "weight", F.lit(0).alias("kind")))
+        )
+        snap = _stable(rows.groupBy("tag").applyInPandas(solve, SEQUENTIAL_SCHEMA))
+        weeks.append(snap.withColumn("week", F.lit(w)))
+        held = snap.select("tag", F.col("user_id").alias("src"), F.col("pagerank").alias("weight"))
+    out = weeks[0]
+    for part in weeks[1:]:
+        out = out.unionByName(part)
+    return out.select("tag", "week", "user_id", "pagerank", "n_nodes", "converged")
+

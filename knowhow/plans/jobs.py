@@ -381,3 +381,11 @@ def resume_rating_replay(spark: SparkSession, location: str) -> DataFrame:
     s, store = _preprocessed(spark, location)
     runs.rating_history_run(spark, s.src, s.params, store, through_week=s.params.n_weeks // 2 - 3)
     return runs.rating_history_run(spark, s.src, s.params, store)
+
+
+def pagerank_sequential(spark: SparkSession, location: str) -> DataFrame:
+    """Warm-started weekly PageRank with the loose stopping rule and keep-previous fallback."""
+    from knowhow.operators import graph as gr
+
+    s = _stages(spark, location)
+    return gr.sequential_pagerank_timeline(s.cumulative_edges.persist(), s.params)

@@ -372,3 +372,15 @@ def test_question_features_mean_span(spark):
     )
     r = ft.question_features(q, cohort, PARAMS).collect()[0]
     assert (r.CNT_Q, r.SUM_Q_SPAN, r.MAX_Q_SPAN) == (2.0, 20.0, 30.0)
+
+
+def test_sequential_pagerank_warm_start_and_fallback(spark):
+    rows = [("t", w, 2, 1, 1) for w in range(3)] + [("t", w, 3, 1, 1) for w in (1, 2)] + [("t", 2, 3, 2, 1)]
+    cum = spark.createDataFrame(rows, "tag string, week int, src long, tar long, weight long")
+    p = PARAMS.with_(as_of=date(2010, 1, 15))
+    assert p.n_weeks == 3
+    seq = {(r.week, r.user_id): r for r in gr.sequential_pagerank_timeline(cum, p).collect()}
+    assert all(r.converged for r in seq.values())
+    assert seq[(2, 1)].pagerank * 3 == pytest.approx(1.562608, rel=1e-3)
+    # One step never meets the stopping rule, so every week keeps the previous (empty) vector.
+    assert gr.sequential_pagerank_timeline(cum, p, max_iterations=1).count() == 0
