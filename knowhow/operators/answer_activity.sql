@@ -21,7 +21,7 @@ cohort AS (
   SELECT t.tag, avs.owner_user_id AS user_id, any_value(avs.creation_date) AS creation_date,
          CAST(sum(avs.score600) AS BIGINT) AS score600
   FROM avs JOIN posts_questions q ON q.id = avs.parent_id AND q.community_owned_date IS NULL,
-       unnest(string_split(q.tags, '|')) AS t(tag)
+       unnest(list_distinct(string_split(q.tags, '|'))) AS t(tag)
   WHERE t.tag IN (SELECT tag_name FROM hot)
   GROUP BY t.tag, avs.owner_user_id
 ),
@@ -30,7 +30,7 @@ freq AS (
   WHERE count > (SELECT CAST(floor(count(*) * 0.0005) AS BIGINT) FROM posts_questions)
 ),
 tar AS (SELECT tag_name FROM freq ORDER BY count DESC, tag_name LIMIT 10),
-pieces AS (SELECT q.id, t.tag FROM posts_questions q, unnest(string_split(q.tags, '|')) AS t(tag)),
+pieces AS (SELECT q.id, t.tag FROM posts_questions q, unnest(list_distinct(string_split(q.tags, '|'))) AS t(tag)),
 cooc AS (
   SELECT s.tag AS src, t.tag AS tar, count(*) AS n
   FROM pieces s JOIN freq ON freq.tag_name = s.tag JOIN pieces t ON t.id = s.id JOIN tar ON tar.tag_name = t.tag

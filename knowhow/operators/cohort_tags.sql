@@ -21,7 +21,7 @@ cohort AS (
   SELECT t.tag, avs.owner_user_id AS user_id, any_value(avs.creation_date) AS creation_date,
          CAST(sum(avs.score600) AS BIGINT) AS score600
   FROM avs JOIN posts_questions q ON q.id = avs.parent_id AND q.community_owned_date IS NULL,
-       unnest(string_split(q.tags, '|')) AS t(tag)
+       unnest(list_distinct(string_split(q.tags, '|'))) AS t(tag)
   WHERE t.tag IN (SELECT tag_name FROM hot)
   GROUP BY t.tag, avs.owner_user_id
 )

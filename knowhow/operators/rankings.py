@@ -11,13 +11,23 @@ from knowhow.operators.scores import vote_counts
 from knowhow.operators.tags import question_hot_tags
 
 
-def question_window_scores(votes: DataFrame, answers: DataFrame, questions: DataFrame, params: Params) -> DataFrame:
+def question_window_scores(
+    votes: DataFrame | None,
+    answers: DataFrame,
+    questions: DataFrame,
+    params: Params,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """Net votes per answer within ``period`` days of its question being asked.
 
     Distinct up and down votes are pre-counted per (post, vote time) before the
-    joins. Returns ``(id, scores)``; answers without such a vote have no row.
+    joins; ``counts`` may pass a stored :func:`vote_counts` table instead of raw
+    ``votes``. Returns ``(id, scores)``; answers without such a vote have no
+    row.
     """
-    counts = vote_counts(votes, types=(2, 3)).withColumnRenamed("creation_date", "voted_at")
+    if counts is None:
+        counts = vote_counts(votes, types=(2, 3))
+    counts = counts.where((F.col("up") + F.col("down")) > 0).withColumnRenamed("creation_date", "voted_at")
     a = answers.select("id", "parent_id")
     q = questions.select(F.col("id").alias("parent_id"), F.col("creation_date").alias("asked_at"))
     return (

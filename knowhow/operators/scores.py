@@ -64,15 +64,18 @@ def early_answers(answers: DataFrame, users: DataFrame, params: Params, days: in
     )
 
 
-def answer_vote_scores(early: DataFrame, votes: DataFrame, params: Params) -> DataFrame:
+def answer_vote_scores(
+    early: DataFrame, votes: DataFrame | None, params: Params, counts: DataFrame | None = None
+) -> DataFrame:
     """Net votes of early answers within the horizon and the period from the author's sign-up.
 
     ``early`` is :func:`early_answers` with ``days = horizon``. Vote span counts
-    whole days from the sign-up to the vote. Returns ``(id, span,
+    whole days from the sign-up to the vote. ``counts`` may pass a stored
+    :func:`vote_counts` table instead of raw ``votes``. Returns ``(id, span,
     creation_date, score600, score120, acception, owner_user_id, parent_id)``;
     answers without a counted vote have no row.
     """
-    counts = vote_counts(votes).withColumnRenamed("creation_date", "voted_at")
+    counts = (counts if counts is not None else vote_counts(votes)).withColumnRenamed("creation_date", "voted_at")
     joined = early.join(counts, early["id"] == counts["post_id"]).withColumn(
         "vspan", span_days("creation_date", "voted_at")
     ).where(F.col("vspan").between(0, params.horizon))
@@ -113,7 +116,7 @@ def user_tag_scores(questions: DataFrame, tags: DataFrame, vote_scores: DataFram
     the user's sign-up.
     """
     hot = top_tags(tags, params.top_k).select(F.col("tag_name").alias("tag"))
-    qt = question_tag_pairs(questions.where(F.col("community_owned_date").isNull())).join(
+    qt = question_tag_pairs(questions.where(F.col("community_owned_date").isNull()), distinct=True).join(
         F.broadcast(hot), "tag"
     )
     return (

@@ -3,7 +3,7 @@ WITH freq AS (
   SELECT tag_name, count FROM tags
   WHERE count > (SELECT CAST(floor(count(*) * 0.0005) AS BIGINT) FROM posts_questions)
 ), tar AS (SELECT tag_name FROM freq ORDER BY count DESC, tag_name LIMIT 10),
-p AS (SELECT q.id, t.tag FROM posts_questions q, unnest(string_split(q.tags, '|')) AS t(tag))
+p AS (SELECT q.id, t.tag FROM posts_questions q, unnest(list_distinct(string_split(q.tags, '|'))) AS t(tag))
 SELECT s.tag AS src, t.tag AS tar, count(*) AS n
 FROM p s JOIN freq ON freq.tag_name = s.tag
 JOIN p t ON t.id = s.id JOIN tar ON tar.tag_name = t.tag

@@ -20,9 +20,10 @@ def tag_list(col: str = "tags"):
     return F.split(F.col(col), TAG_SEPARATOR)
 
 
-def question_tag_pairs(questions: DataFrame) -> DataFrame:
-    """``(question_id, tag)`` for every piece of every question's tag string."""
-    return questions.select(F.col("id").alias("question_id"), F.explode(tag_list()).alias("tag"))
+def question_tag_pairs(questions: DataFrame, distinct: bool = False) -> DataFrame:
+    """``(question_id, tag)`` for every piece (or every distinct piece) of each question's tag string."""
+    pieces = F.array_distinct(tag_list()) if distinct else tag_list()
+    return questions.select(F.col("id").alias("question_id"), F.explode(pieces).alias("tag"))
 
 
 def top_tags(tags: DataFrame, k: int) -> DataFrame:
@@ -59,14 +60,15 @@ def question_hot_tags(questions: DataFrame, tags: DataFrame, params: Params) ->
 def tag_cooccurrence(questions: DataFrame, tags: DataFrame, min_count: int, k: int) -> DataFrame:
     """Questions per (frequent source tag, top-``k`` frequent target tag) pair.
 
-    Every question counts, community-owned and unanswered ones too, and a tag
+    Every question counts once per pair it carries (repeated names in one
+    tag string count once), community-owned and unanswered ones too, and a tag
     paired with itself is included. A question carries at most a handful of
     tags, so the per-question pair lists are small. Returns ``(src, tar, n)``.
     """
     freq = frequent_tags(tags, min_count)
     targets = top_tags(freq, k).select(F.col("tag_name").alias("tag"), F.lit(True).alias("is_target"))
     pieces = (
-        question_tag_pairs(questions)
+        question_tag_pairs(questions, distinct=True)
         .join(freq.select(F.col("tag_name").alias("tag")), "tag")
         .join(F.broadcast(targets), "tag", "left")
     )

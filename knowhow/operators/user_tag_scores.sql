@@ -19,7 +19,7 @@ WITH ea AS (
 ), hot AS (
   SELECT tag_name FROM tags ORDER BY count DESC, tag_name LIMIT 10
 ), qt AS (
-  SELECT q.id, t.tag FROM posts_questions q, unnest(string_split(q.tags, '|')) AS t(tag)
+  SELECT q.id, t.tag FROM posts_questions q, unnest(list_distinct(string_split(q.tags, '|'))) AS t(tag)
   WHERE q.community_owned_date IS NULL
 )
 SELECT qt.tag, s.owner_user_id AS user_id, any_value(s.creation_date) AS creation_date,

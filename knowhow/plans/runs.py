@@ -60,12 +60,15 @@ def preprocess_done(spark: SparkSession, layout: Layout) -> bool:
 def preprocess_stage(spark: SparkSession, sources: Sources, params: Params, store: str) -> DataFrame:
     """Build and store answer scores, user-tag scores, content quality, tag relation and rankings.
 
-    The early answers' vote scores feed two tables, so they are stored first
+    Votes are deduplicated and counted per (post, vote time) once and stored;
+    both vote windows (from sign-up and from the question) read that table.
+    The early answers' vote scores feed two tables, so they are stored next
     and read back once. Every table is replaced on a rerun. Returns the stored
     user-tag scores.
     """
     layout = Layout(store)
     stages = Stages(sources, params)
+    stages.overrides["vote_counts"] = st.write_stage(stages.vote_counts, layout.preprocess("vote_counts"))
     vote_scores = st.write_stage(stages.vote_scores, layout.preprocess("answer_vote_scores"))
     stages.vote_scores = vote_scores
     st.write_stage(stages.answer_scores, layout.preprocess("answer_scores"))

@@ -64,9 +64,14 @@ class Stages:
     def early_120(self) -> DataFrame:
         return sc.early_answers(self.src.answers, self.src.users, self.params, self.params.period)
 
+    @property
+    def vote_counts(self) -> DataFrame:
+        """Distinct accept, up and down votes counted per (post, vote time)."""
+        return self._get("vote_counts", lambda: sc.vote_counts(self.src.votes))
+
     @cached_property
     def vote_scores(self) -> DataFrame:
-        return sc.answer_vote_scores(self.early_600, self.src.votes, self.params)
+        return sc.answer_vote_scores(self.early_600, None, self.params, counts=self.vote_counts)
 
     @property
     def answer_scores(self) -> DataFrame:
@@ -121,7 +126,9 @@ class Stages:
     # Rankings.
     @property
     def question_window_scores(self) -> DataFrame:
-        return rk.question_window_scores(self.src.votes, self.src.answers, self.src.questions, self.params)
+        return rk.question_window_scores(
+            None, self.src.answers, self.src.questions, self.params, counts=self.vote_counts
+        )
 
     @property
     def answer_ranks(self) -> DataFrame:
