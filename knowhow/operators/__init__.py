@@ -2,12 +2,13 @@
 
 from pathlib import Path
 
-_HERE = Path(__file__).parent
+# Reference SQL sits beside the code of its query: operators here, storage in ``sources``.
+_SQL_DIRS = (Path(__file__).parent, Path(__file__).parent.parent / "sources")
 
 
 def reference_sql_names() -> list[str]:
     """Names of the queries that ship a reference SQL statement (DuckDB dialect)."""
-    return sorted(p.stem for p in _HERE.glob("*.sql"))
+    return sorted(p.stem for d in _SQL_DIRS for p in d.glob("*.sql"))
 
 
 def reference_sql(name: str) -> str:
@@ -16,4 +17,8 @@ def reference_sql(name: str) -> str:
     Each statement states what its query returns for the example parameters
     (as_of 2011-12-31) and is used to test the DataFrame implementation.
     """
-    return (_HERE / f"{name}.sql").read_text()
+    for d in _SQL_DIRS:
+        path = d / f"{name}.sql"
+        if path.exists():
+            return path.read_text()
+    raise KeyError(name)
