@@ -33,6 +33,9 @@ DATASET_COLUMNS = (
 LONG_COLUMNS = {"id", "EXPERT_SCORE", "CNT_A"} | {
     f"{s}_A_{x}" for _, x, t in ANSWER_MEASURES if t == "long" for s in ("MAX", "SUM", "MED")
 }
+DATASET_SCHEMA = ", ".join(
+    f"{c} {'string' if c == 'tag' else 'bigint' if c in LONG_COLUMNS else 'double'}" for c in DATASET_COLUMNS
+)
 
 
 def answer_activity(

@@ -9,6 +9,7 @@ from knowhow.config import Params
 from knowhow.functions.time import utc_date, utc_midnight, week_of_ts
 from knowhow.operators.scores import vote_counts
 from knowhow.operators.tags import tag_list, top_tags
+from knowhow.sources.store import write_stage
 from knowhow.sources.tables import Sources
 
 
@@ -218,15 +219,13 @@ def validate_sources(src: Sources, store: str | None = None) -> DataFrame:
 
     ``repeated_row`` counts rows minus distinct ids; the other rules count
     distinct offending records. With ``store``, each rule's offending rows are
-    written to ``<store>/<table>/<rule>`` (replacing earlier output). Returns
+    stored as a new version under ``<store>/<table>/<rule>``. Returns
     ``(table_name, rule, violations)``.
     """
     parts = []
     for (table, rule), rows in quarantined_rows(src).items():
         if store is not None:
-            path = f"{store.rstrip('/')}/{table}/{rule}"
-            rows.write.mode("overwrite").parquet(path)
-            rows = rows.sparkSession.read.parquet(path)
+            rows = write_stage(rows, f"{store.rstrip('/')}/{table}/{rule}")
         measure = F.sum(F.col("copies") - 1) if rule == "repeated_row" else F.count(F.lit(1))
         parts.append(
             rows.agg(F.coalesce(measure, F.lit(0)).cast("long").alias("violations")).select(

@@ -52,7 +52,7 @@ def _stored_stages(spark: SparkSession, sources: Sources, params: Params, layout
 
 
 def preprocess_done(spark: SparkSession, layout: Layout) -> bool:
-    return all(st.stage_done(spark, layout.preprocess(n)) for n in PREPROCESS_TABLES) and st.is_complete(
+    return all(st.stage_done(spark, layout.preprocess(n)) for n in PREPROCESS_TABLES) and st.partitioned_done(
         spark, layout.rankings
     )
 
@@ -222,7 +222,8 @@ def export_expert_dataset(spark: SparkSession, sources: Sources, params: Params,
         ft.expert_dataset(stages.base_features, pagerank, ratings), layout.path("export", "staged")
     )
     checks = st.write_stage(st.check_features(dataset), layout.path("export", "checks"))
-    st.write_by_tag(dataset, layout.path("export", "by_tag"), checks)
+    written = st.write_by_tag(dataset, layout.path("export", "by_tag"), checks)
+    st.write_stage(written, layout.path("export", "written"))
     return st.read_by_tag(spark, layout.path("export", "by_tag"))
 
 
@@ -235,7 +236,7 @@ def expert_dataset_full_run(spark: SparkSession, sources: Sources, params: Param
         pagerank_replay(spark, sources, params, store)
     if not st.stage_done(spark, layout.path("rating", "result")):
         rating_replay_run(spark, sources, params, store)
-    if not st.is_complete(spark, layout.path("export", "by_tag")):
+    if not st.stage_done(spark, layout.path("export", "written")):
         export_expert_dataset(spark, sources, params, store)
     return st.read_by_tag(spark, layout.path("export", "by_tag"))
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from knowhow.config import Params
-from knowhow.functions.time import utc_date, week_of_date, week_of_ts
-from knowhow.operators.features import DATASET_COLUMNS
+from knowhow.functions.time import utc_date, week_of_ts
+from knowhow.operators.features import DATASET_COLUMNS, DATASET_SCHEMA
 
 VERSION_PREFIX = "version="
 
@@ -80,24 +80,77 @@ def stage_done(spark: SparkSession, path: str) -> bool:
     return latest_version(spark, path) is not None
 
 
+def _version_name(kind: str) -> str:
+    return f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-{kind}"
+
+
+def write_partitioned(df: DataFrame, path: str, column: str, full: bool) -> str:
+    """Store ``df`` partitioned by ``column`` as a new version folder under ``path``.
+
+    A ``full`` version supersedes every earlier version; a partial one
+    supersedes earlier versions only for the partition values it contains.
+    Nothing stored before is removed or rewritten. Returns the version folder.
+    """
+    target = f"{path.rstrip('/')}/{_version_name('full' if full else 'part')}"
+    df.repartition(column).write.mode("error").partitionBy(column).parquet(target)
+    return target
+
+
+def live_partitions(spark: SparkSession, path: str, column: str) -> dict[str, str]:
+    """Partition value -> folder of its newest complete version (since the newest full one)."""
+    versions = sorted(
+        n for n in list_children(spark, path) if n.startswith(VERSION_PREFIX) and is_complete(spark, f"{path.rstrip('/')}/{n}")
+    )
+    fulls = [i for i, n in enumerate(versions) if n.endswith("-full")]
+    live: dict[str, str] = {}
+    for name in versions[fulls[-1] if fulls else 0 :]:
+        folder = f"{path.rstrip('/')}/{name}"
+        for child in list_children(spark, folder):
+            if child.startswith(f"{column}="):
+                live[child[len(column) + 1 :]] = f"{folder}/{child}"
+    return live
+
+
+def partitioned_done(spark: SparkSession, path: str) -> bool:
+    return any(n.startswith(VERSION_PREFIX) and is_complete(spark, f"{path.rstrip('/')}/{n}") for n in list_children(spark, path))
+
+
+def read_partitioned(spark: SparkSession, path: str, column: str, keep=None) -> DataFrame:
+    """The live rows of a partitioned store, with ``column`` restored from folder names.
+
+    ``keep`` may filter partition values (as strings) before any file is read.
+    """
+    live = live_partitions(spark, path, column)
+    chosen = [folder for value, folder in sorted(live.items()) if keep is None or keep(value)]
+    if not chosen:
+        if not live:
+            raise FileNotFoundError(f"no stored partitions under {path}")
+        # Nothing selected: read one partition and keep no rows, so the schema stays.
+        any_folder = next(iter(live.values()))
+        return spark.read.option("basePath", any_folder.rsplit("/", 1)[0]).parquet(any_folder).limit(0)
+    by_base: dict[str, list[str]] = {}
+    for folder in chosen:
+        by_base.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+    parts = [spark.read.option("basePath", base).parquet(*folders) for base, folders in sorted(by_base.items())]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def rankings_with_week(rankings: DataFrame, params: Params) -> DataFrame:
     """Adds the question week used to partition stored rankings."""
     return rankings.withColumn("week", week_of_ts("creation_date", params.origin, params.week_days))
 
 
 def write_rankings(rankings: DataFrame, path: str, params: Params) -> DataFrame:
-    """Store rankings partitioned by question week, replacing earlier rankings; returns them read back.
+    """Store rankings partitioned by question week as a new full version; returns them read back.
 
-    Rows are shuffled by week so that each week folder gets one file.
+    Rows are shuffled by week so that each week folder gets one file. The new
+    version replaces every earlier one for readers.
     """
     spark = rankings.sparkSession
-    (
-        rankings_with_week(rankings, params)
-        .repartition("week")
-        .write.mode("overwrite")
-        .partitionBy("week")
-        .parquet(path)
-    )
+    write_partitioned(rankings_with_week(rankings, params), path, "week", full=True)
     return read_rankings(spark, path, params)
 
 
@@ -111,15 +164,19 @@ def read_rankings(
 ) -> DataFrame:
     """Stored rankings whose question UTC date lies in ``[start, end]``, optionally carrying ``tag``.
 
-    The week bounds derived from the dates prune the week folders before any
-    file is opened.
+    Only the week folders inside the derived week bounds are read.
     """
-    df = spark.read.parquet(path)
+    lo = None if start is None else (start - params.origin).days // params.week_days
+    hi = None if end is None else (end - params.origin).days // params.week_days
+
+    def keep(value: str) -> bool:
+        w = int(value)
+        return (lo is None or w >= lo) and (hi is None or w <= hi)
+
+    df = read_partitioned(spark, path, "week", keep)
     if start is not None:
-        df = df.where(F.col("week") >= week_of_date(F.lit(start), params.origin, params.week_days))
         df = df.where(utc_date("creation_date") >= F.lit(start))
     if end is not None:
-        df = df.where(F.col("week") <= week_of_date(F.lit(end), params.origin, params.week_days))
         df = df.where(utc_date("creation_date") <= F.lit(end))
     if tag is not None:
         df = df.where(F.array_contains("tags", tag))
@@ -127,7 +184,7 @@ def read_rankings(
 
 
 def upsert_rankings_by_week(stored_path: str, current: DataFrame, params: Params) -> DataFrame:
-    """Rewrite only the stored week folders whose rankings differ from ``current``.
+    """Store new versions of only the week partitions whose rankings differ from ``current``.
 
     A week's content is compared through an order-independent fingerprint (the
     sum and count of row hashes); unchanged weeks keep their files. Returns the
@@ -142,8 +199,8 @@ def upsert_rankings_by_week(stored_path: str, current: DataFrame, params: Params
             F.sum(F.xxhash64(*cols).cast("decimal(38,0)")).alias("h"), F.count(F.lit(1)).alias("n")
         )
 
-    if list_children(spark, stored_path):
-        stored = spark.read.parquet(stored_path)
+    if partitioned_done(spark, stored_path):
+        stored = read_rankings(spark, stored_path, params)
         old = fingerprint(stored).withColumnRenamed("h", "h0").withColumnRenamed("n", "n0")
         changed = (
             fingerprint(fresh)
@@ -151,16 +208,12 @@ def upsert_rankings_by_week(stored_path: str, current: DataFrame, params: Params
             .where(F.col("h0").isNull() | (F.col("h") != F.col("h0")) | (F.col("n") != F.col("n0")))
             .select("week")
         )
-        delta = fresh.join(F.broadcast(changed), "week", "left_semi")
+        delta = fresh.join(F.broadcast(changed), "week", "left_semi").persist()
+        if not delta.isEmpty():
+            write_partitioned(delta, stored_path, "week", full=False)
+        delta.unpersist()
     else:
-        delta = fresh
-    (
-        delta.repartition("week")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("week")
-        .parquet(stored_path)
-    )
+        write_partitioned(fresh, stored_path, "week", full=True)
     return read_rankings(spark, stored_path, params)
 
 
@@ -191,8 +244,8 @@ def check_features(dataset: DataFrame) -> DataFrame:
 def write_by_tag(dataset: DataFrame, path: str, checks: DataFrame | None = None) -> DataFrame:
     """Store the training set split by tag under export-safe names.
 
-    Only the tags present in ``dataset`` are replaced (dynamic partition
-    overwrite); other stored tags stay untouched. With ``checks`` (from
+    The written tags get a new version; other stored tags stay as they were
+    and earlier versions are never removed. With ``checks`` (from
     :func:`check_features`), tags with any violation are not written. Returns
     ``(tag, store_name, rows)`` for the tags written.
     """
@@ -201,23 +254,20 @@ def write_by_tag(dataset: DataFrame, path: str, checks: DataFrame | None = None)
     if checks is not None:
         bad = checks.where(F.col("violations") > 0).select("tag").distinct()
         data = dataset.join(F.broadcast(bad), "tag", "left_anti")
-    data = data.withColumn("store_name", export_name())
-    (
-        data.repartition("store_name")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("store_name")
-        .parquet(path)
-    )
-    stored = spark.read.parquet(path)
+    data = data.withColumn("store_name", export_name()).persist()
+    if data.isEmpty():
+        return spark.createDataFrame([], "tag string, store_name string, rows bigint")
+    write_partitioned(data, path, "store_name", full=False)
     written = data.select("tag", "store_name").distinct()
-    counts = stored.groupBy("store_name").agg(F.count(F.lit(1)).alias("rows"))
+    counts = read_partitioned(spark, path, "store_name").groupBy("store_name").agg(F.count(F.lit(1)).alias("rows"))
     return written.join(counts, "store_name").select("tag", "store_name", "rows")
 
 
 def read_by_tag(spark: SparkSession, path: str) -> DataFrame:
-    """The stored training set in its output column order."""
-    return spark.read.parquet(path).select(*DATASET_COLUMNS)
+    """The stored training set (newest version of every tag) in its output column order."""
+    if not partitioned_done(spark, path):
+        return spark.createDataFrame([], DATASET_SCHEMA)
+    return read_partitioned(spark, path, "store_name").select(*DATASET_COLUMNS)
 
 
 def upsert_judged_week(table: DataFrame, judged: DataFrame) -> DataFrame:

@@ -125,15 +125,16 @@ def load_sources(spark: SparkSession, location: str, store: str) -> DataFrame:
     """Store the six tables, typed, under ``store`` and report rows read and kept.
 
     Repeated deliveries of a vote or comment are dropped; nothing else changes.
-    Each table is written with overwrite, so a rerun replaces the stored copy.
+    Each table is stored as a new version, so a rerun replaces what readers see.
     Returns ``(table_name, rows_read, rows_kept)``.
     """
+    from knowhow.sources.store import write_stage
+
     rows = []
     for name in SCHEMAS:
         raw = read_table(spark, location, name)
         kept = distinct_deliveries(raw) if name in REPEATED_DELIVERY else raw
-        kept.write.mode("overwrite").parquet(table_path(store, name))
-        stored = spark.read.parquet(table_path(store, name))
+        stored = write_stage(kept, table_path(store, name))
         counted = raw.select(F.lit(1).alias("r"), F.lit(0).alias("k")).unionByName(
             stored.select(F.lit(0).alias("r"), F.lit(1).alias("k"))
         )
@@ -150,5 +151,15 @@ def load_sources(spark: SparkSession, location: str, store: str) -> DataFrame:
 
 
 def read_stored_sources(spark: SparkSession, store: str) -> Sources:
-    """The typed tables written by :func:`load_sources`."""
-    return read_sources(spark, store)
+    """The typed tables written by :func:`load_sources` (newest version of each)."""
+    from knowhow.sources.store import read_stage
+
+    t = {n: read_stage(spark, table_path(store, n)) for n in SCHEMAS}
+    return Sources(
+        users=t["users"],
+        questions=t["posts_questions"],
+        answers=t["posts_answers"],
+        votes=t["votes"],
+        comments=t["comments"],
+        tags=t["tags"],
+    )
