@@ -47,7 +47,9 @@ def text_measures(df: DataFrame, col: str = "body", key: str = "id") -> DataFram
 def content_quality(early: DataFrame, answers: DataFrame) -> DataFrame:
     """Text measures of the early answers (``early`` from ``early_answers`` with the period).
 
-    Only the answers' ``id`` and ``body`` columns are read.
+    Measures are computed where the bodies are read (non-community answers
+    with an owner), and only the narrow result is joined to the early answers,
+    so answer bodies are never shuffled.
     """
-    bodies = answers.select("id", "body").join(early.select("id"), "id", "left_semi")
-    return text_measures(bodies)
+    candidates = answers.where(F.col("community_owned_date").isNull() & F.col("owner_user_id").isNotNull())
+    return text_measures(candidates.select("id", "body")).join(early.select("id"), "id", "left_semi")
