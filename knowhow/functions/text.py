@@ -51,22 +51,27 @@ def word_entropy(tokens: Column) -> Column:
 
     Sorts the tokens and folds over runs of equal words, adding
     ``-(c/n) * log2(c/n)`` per distinct word; no shuffle is needed. A single
-    distinct word gives 0.0 (not -0.0).
+    distinct word gives 0.0 (not -0.0). The token count travels in the fold's
+    state, so ``tokens`` is evaluated once per row even when it is an
+    expression (lambdas get no common-subexpression elimination).
     """
-    n = F.size(tokens).cast("double")
 
-    def term(run: Column) -> Column:
+    def term(run: Column, n: Column) -> Column:
         share = run.cast("double") / n
         return F.when(run > 0, -share * F.log2(share)).otherwise(F.lit(0.0))
 
-    init = F.struct(F.lit("").alias("p"), F.lit(0).alias("r"), F.lit(0.0).alias("a"))
+    sorted_tokens = F.array_sort(tokens)
+    init = F.struct(
+        F.lit("").alias("p"), F.lit(0).alias("r"), F.lit(0.0).alias("a"), F.size(sorted_tokens).cast("double").alias("n")
+    )
 
     def step(s: Column, w: Column) -> Column:
         same = w == s["p"]
         return F.struct(
             w.alias("p"),
             F.when(same, s["r"] + 1).otherwise(F.lit(1)).alias("r"),
-            F.when(same, s["a"]).otherwise(s["a"] + term(s["r"])).alias("a"),
+            F.when(same, s["a"]).otherwise(s["a"] + term(s["r"], s["n"])).alias("a"),
+            s["n"].alias("n"),
         )
 
-    return F.aggregate(F.array_sort(tokens), init, step, lambda s: s["a"] + term(s["r"]) + F.lit(0.0))
+    return F.aggregate(sorted_tokens, init, step, lambda s: s["a"] + term(s["r"], s["n"]) + F.lit(0.0))

@@ -47,9 +47,11 @@ def text_measures(df: DataFrame, col: str = "body", key: str = "id") -> DataFram
 def content_quality(early: DataFrame, answers: DataFrame) -> DataFrame:
     """Text measures of the early answers (``early`` from ``early_answers`` with the period).
 
-    Measures are computed where the bodies are read (non-community answers
-    with an owner), and only the narrow result is joined to the early answers,
-    so answer bodies are never shuffled.
+    Bodies are first narrowed to the early answers (a semi-join, which adaptive
+    execution turns into a broadcast when the early ids are small) and only
+    then cleaned: the regular-expression work costs more per byte than moving
+    the bodies, so it is spent on early answers only.
     """
     candidates = answers.where(F.col("community_owned_date").isNull() & F.col("owner_user_id").isNotNull())
-    return text_measures(candidates.select("id", "body")).join(early.select("id"), "id", "left_semi")
+    bodies = candidates.select("id", "body").join(early.select("id"), "id", "left_semi")
+    return text_measures(bodies)
