@@ -167,15 +167,19 @@ def week_calendar(spark, params: Params) -> DataFrame:
     )
 
 
-def cumulative_edges(edges: DataFrame, params: Params) -> DataFrame:
+def cumulative_edges(
+    edges: DataFrame, params: Params, first_week: int = 0, last_week: int | None = None
+) -> DataFrame:
     """The graph of each tag at the end of every calendar week; weights only add up.
 
     Each edge's running weight is computed once per change (a window over its
     own weeks) and then spread over the weeks until its next change, so no
     range join against the calendar is needed. Returns ``(tag, week, src, tar,
-    weight)`` for weeks ``0 .. n_weeks - 1``.
+    weight)`` for calendar weeks ``first_week .. last_week`` (all by default);
+    only those weeks are generated.
     """
-    last = params.n_weeks - 1
+    last = params.n_weeks - 1 if last_week is None else min(last_week, params.n_weeks - 1)
+    start = max(first_week, 0)
     w = Window.partitionBy("tag", "src", "tar").orderBy("week")
     running = edges.select(
         "tag",
@@ -185,7 +189,7 @@ def cumulative_edges(edges: DataFrame, params: Params) -> DataFrame:
         F.sum("weight").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("cum"),
         F.lead("week").over(w).alias("next_week"),
     )
-    first = F.greatest(F.col("week"), F.lit(0))
+    first = F.greatest(F.col("week"), F.lit(start))
     until = F.least(F.coalesce(F.col("next_week") - 1, F.lit(last)), F.lit(last))
     return (
         running.where(first <= until)

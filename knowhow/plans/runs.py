@@ -138,11 +138,11 @@ def pagerank_timeline_run(
     edges_path = layout.path("pagerank", "weekly_edges")
     if not st.stage_done(spark, edges_path):
         st.write_stage(_stored_stages(spark, sources, params, layout).weekly_edges, edges_path)
-    cumulative = rk.cumulative_edges(st.read_stage(spark, edges_path), params)
+    weekly = st.read_stage(spark, edges_path)
     folder = layout.path("pagerank", "timeline")
     done = _covered_prefix(stored_chunks(spark, folder))
     for a, b in _todo(params, chunk_weeks, done, through_week):
-        part = cumulative.where((F.col("week") >= a) & (F.col("week") < b))
+        part = rk.cumulative_edges(weekly, params, first_week=a, last_week=b - 1)
         st.write_stage(gr.pagerank_timeline(part, params), f"{folder}/{_chunk_name(a, b)}")
     chunks = _covered_prefix(stored_chunks(spark, folder))
     return _union([st.read_stage(spark, f"{folder}/{_chunk_name(a, b)}") for a, b in chunks])

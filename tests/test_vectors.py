@@ -384,3 +384,13 @@ def test_sequential_pagerank_warm_start_and_fallback(spark):
     assert seq[(2, 1)].pagerank * 3 == pytest.approx(1.562608, rel=1e-3)
     # One step never meets the stopping rule, so every week keeps the previous (empty) vector.
     assert gr.sequential_pagerank_timeline(cum, p, max_iterations=1).count() == 0
+
+
+def test_cumulative_edges_week_bounds(spark, small_dir):
+    from knowhow.plans.stages import Stages
+
+    s = Stages.from_location(spark, small_dir)
+    weekly = s.weekly_edges.persist()
+    full = rk.cumulative_edges(weekly, s.params).where("week between 30 and 55")
+    bounded = rk.cumulative_edges(weekly, s.params, first_week=30, last_week=55)
+    assert sorted(map(tuple, full.collect())) == sorted(map(tuple, bounded.collect()))
