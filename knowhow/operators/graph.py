@@ -78,7 +78,12 @@ def _local_pagerank(
     """PageRank of size-checked graphs, one graph per task group."""
     key_fields = [f for f in edges.schema.fields if f.name in keys]
     out_schema = T.StructType(
-        key_fields + [T.StructField("user_id", T.LongType()), T.StructField("pagerank", T.DoubleType())]
+        key_fields
+        + [
+            T.StructField("user_id", T.LongType()),
+            T.StructField("pagerank", T.DoubleType()),
+            T.StructField("n_nodes", T.LongType()),
+        ]
     )
     damping, tol, cap = params.damping, params.tolerance, params.max_iterations
 
@@ -92,10 +97,10 @@ def _local_pagerank(
             cap,
             iterations,
         )
-        res = pd.DataFrame({"user_id": nodes, "pagerank": x})
+        res = pd.DataFrame({"user_id": nodes, "pagerank": x, "n_nodes": np.full(len(nodes), len(nodes), dtype=np.int64)})
         for k in keys:
-            res.insert(len(res.columns) - 2, k, pdf[k].iloc[0])
-        return res[[*keys, "user_id", "pagerank"]]
+            res[k] = pdf[k].iloc[0]
+        return res[[*keys, "user_id", "pagerank", "n_nodes"]]
 
     return edges.select(*keys, "src", "tar", F.col("weight").cast("double").alias("weight")).groupBy(
         *keys
@@ -188,6 +193,31 @@ def _distributed_pagerank(
     return result.select(*keys, F.col("node").alias("user_id"), F.col("x").alias("pagerank"))
 
 
+def pagerank_with_sizes(
+    edges: DataFrame,
+    keys: Sequence[str] = ("tag", "week"),
+    params: PageRankParams = PageRankParams(),
+    iterations: int | None = None,
+) -> DataFrame:
+    """:func:`pagerank` with each graph's node count ``n_nodes`` attached.
+
+    The local solver reports the node count itself, so its Python work runs
+    once; only the distributed path counts nodes afterwards, on its
+    checkpointed result.
+    """
+    keys = list(keys)
+    merged = edges.groupBy(*keys, "src", "tar").agg(F.sum("weight").alias("weight"))
+    sizes = merged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_edges"))
+    small_keys = sizes.where(F.col("n_edges") <= params.max_local_edges).select(*keys)
+    big_keys = sizes.where(F.col("n_edges") > params.max_local_edges).select(*keys)
+    local = _local_pagerank(merged.join(small_keys, keys, "left_semi"), keys, params, iterations)
+    if params.max_local_edges < 0 or not big_keys.isEmpty():
+        big = _distributed_pagerank(merged.join(big_keys, keys, "left_semi"), keys, params, iterations)
+        counts = big.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_nodes"))
+        return local.unionByName(big.join(counts, keys).select(*keys, "user_id", "pagerank", "n_nodes"))
+    return local
+
+
 def pagerank(
     edges: DataFrame,
     keys: Sequence[str] = ("tag", "week"),
@@ -207,23 +237,13 @@ def pagerank(
     edges are solved inside one task each, and larger graphs are iterated as
     distributed joins, so no task ever holds an unbounded graph.
     """
-    keys = list(keys)
-    merged = edges.groupBy(*keys, "src", "tar").agg(F.sum("weight").alias("weight"))
-    sizes = merged.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_edges"))
-    small_keys = sizes.where(F.col("n_edges") <= params.max_local_edges).select(*keys)
-    big_keys = sizes.where(F.col("n_edges") > params.max_local_edges).select(*keys)
-    local = _local_pagerank(merged.join(small_keys, keys, "left_semi"), keys, params, iterations)
-    if params.max_local_edges < 0 or not big_keys.isEmpty():
-        big = _distributed_pagerank(merged.join(big_keys, keys, "left_semi"), keys, params, iterations)
-        return local.unionByName(big)
-    return local
+    return pagerank_with_sizes(edges, keys, params, iterations).drop("n_nodes")
 
 
 def pagerank_timeline(cumulative: DataFrame, params: Params, iterations: int | None = None) -> DataFrame:
     """PageRank of every non-empty weekly graph, with its node count ``n_nodes``."""
-    pr = pagerank(cumulative, ("tag", "week"), params.pagerank, iterations)
-    sizes = pr.groupBy("tag", "week").agg(F.count(F.lit(1)).alias("n_nodes"))
-    return pr.join(sizes, ["tag", "week"]).select("tag", "week", "user_id", "pagerank", "n_nodes")
+    pr = pagerank_with_sizes(cumulative, ("tag", "week"), params.pagerank, iterations)
+    return pr.select("tag", "week", "user_id", "pagerank", "n_nodes")
 
 
 def judge_dates(scores: DataFrame, params: Params) -> DataFrame:
