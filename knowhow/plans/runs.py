@@ -124,7 +124,7 @@ def pagerank_timeline_run(
     sources: Sources,
     params: Params,
     store: str,
-    chunk_weeks: int = 26,
+    chunk_weeks: int = 52,
     through_week: int | None = None,
 ) -> DataFrame:
     """Weekly PageRank per hot tag, stored chunk by chunk of weeks; returns the stored timeline.
@@ -149,7 +149,7 @@ def pagerank_timeline_run(
 
 
 def pagerank_replay(
-    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 26
+    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 52
 ) -> DataFrame:
     """Each cohort member's PageRank times node count at the judge week, stored per tag.
 
@@ -169,7 +169,7 @@ def rating_history_run(
     sources: Sources,
     params: Params,
     store: str,
-    chunk_weeks: int = 26,
+    chunk_weeks: int = 52,
     through_week: int | None = None,
 ) -> DataFrame:
     """Replay matches per tag chunk by chunk of weeks; returns the stored rating history.
@@ -198,7 +198,7 @@ def rating_history_run(
 
 
 def rating_replay_run(
-    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 26
+    spark: SparkSession, sources: Sources, params: Params, store: str, chunk_weeks: int = 52
 ) -> DataFrame:
     """Each cohort member's conservative skill at the judge week, from the stored replay."""
     layout = Layout(store)
