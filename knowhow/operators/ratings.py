@@ -94,7 +94,7 @@ def weekly_matches(rankings: DataFrame, roster: DataFrame, params: Params) -> Da
     )
 
 
-def _frame(cols: dict[str, list], schema: T.StructType) -> pd.DataFrame:
+def pandas_batch(cols: dict[str, list], schema: T.StructType) -> pd.DataFrame:
     """A pandas batch with the dtypes of ``schema``."""
     dtypes = {T.StringType: object, T.LongType: "int64", T.IntegerType: "int32", T.DoubleType: "float64"}
     return pd.DataFrame({f.name: pd.Series(cols[f.name], dtype=dtypes[type(f.dataType)]) for f in schema.fields})
@@ -151,7 +151,7 @@ def ranked_match_updates(matches: DataFrame, params: Params) -> DataFrame:
                     out["user_id"].append(u)
                     out["mu"].append(mu)
                     out["sigma"].append(sigma)
-            yield _frame(out, UPDATE_SCHEMA)
+            yield pandas_batch(out, UPDATE_SCHEMA)
 
     return (
         matches.where(F.size("rank_id") >= 2)
@@ -160,6 +160,37 @@ def ranked_match_updates(matches: DataFrame, params: Params) -> DataFrame:
     )
 
 
+def apply_match(
+    ratings: dict[int, tuple[float, float]],
+    users: list[int],
+    ranks: list[int],
+    asker: int,
+    accept: int | None,
+    asker_known: bool,
+    p: TrueSkillParams,
+) -> list[int]:
+    """Apply one match to ``ratings`` in place; returns the users whose rating changed.
+
+    First the acceptance duel, when the accepted answerer is ranked (only the
+    winner changes; an asker off the roster plays at the fixed low rating),
+    then the free-for-all update of all ranked entries on the ratings after
+    the duel. A user listed twice keeps the later entry's result.
+    """
+    initial = (p.mu, p.sigma)
+    changed = []
+    if accept is not None and accept in users:
+        loser = ratings.get(asker, initial) if asker_known else (p.unknown_mu, p.unknown_sigma)
+        ratings[accept] = ts.duel(ratings.get(accept, initial), loser, p)
+        changed.append(accept)
+    if len(users) >= 2:
+        prior = [ratings.get(u, initial) for u in users]
+        post = ts.rate_ranked([m for m, _ in prior], [s for _, s in prior], ranks, p)
+        for u, r in zip(users, post):
+            ratings[u] = r
+            changed.append(u)
+    return changed
+
+
 def _replay_partition(p: TrueSkillParams):
     """The per-partition fold: state rows seed ratings, matches update them in order."""
 
@@ -169,8 +200,6 @@ def _replay_partition(p: TrueSkillParams):
         ratings: dict[int, tuple[float, float]] = {}
         changed: dict[int, tuple[float, float]] = {}
         out: dict[str, list] = {"tag": [], "week": [], "user_id": [], "mu": [], "sigma": []}
-        initial = (p.mu, p.sigma)
-        unknown = (p.unknown_mu, p.unknown_sigma)
 
         def flush():
             for u, (mu, sigma) in changed.items():
@@ -194,25 +223,16 @@ def _replay_partition(p: TrueSkillParams):
                 if r_week != week:
                     flush()
                     week = r_week
+                acc = None if accept is None or pd.isna(accept) else int(accept)
                 users = [int(u) for u in rank_id]
-                if accept is not None and not pd.isna(accept) and int(accept) in users:
-                    winner = int(accept)
-                    loser = ratings.get(int(asker), initial) if asker_known else unknown
-                    new = ts.duel(ratings.get(winner, initial), loser, p)
-                    ratings[winner] = new
-                    changed[winner] = new
-                if len(users) >= 2:
-                    prior = [ratings.get(u, initial) for u in users]
-                    post = ts.rate_ranked([m for m, _ in prior], [s for _, s in prior], [int(x) for x in rank], p)
-                    for u, r in zip(users, post):
-                        ratings[u] = r
-                        changed[u] = r
+                for u in apply_match(ratings, users, [int(x) for x in rank], int(asker), acc, bool(asker_known), p):
+                    changed[u] = ratings[u]
             if len(out["tag"]) >= 10_000:
-                yield _frame(out, HISTORY_SCHEMA)
+                yield pandas_batch(out, HISTORY_SCHEMA)
                 out = {k: [] for k in out}
         flush()
         if out["tag"]:
-            yield _frame(out, HISTORY_SCHEMA)
+            yield pandas_batch(out, HISTORY_SCHEMA)
 
     return run
 

@@ -18,30 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from knowhow.config import Params
-from knowhow.functions import trueskill as ts
-from knowhow.operators.ratings import HISTORY_SCHEMA, _frame
+from knowhow.operators.ratings import HISTORY_SCHEMA, apply_match, pandas_batch
 
 STATE_SCHEMA = "ratings string, pending string"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def apply_match(ratings: dict, users: list[int], ranks: list[int], asker, accept, asker_known: bool, p) -> list[int]:
-    """Apply one match (duel, then free-for-all) to ``ratings``; returns the users changed."""
-    initial = (p.mu, p.sigma)
-    changed = []
-    if accept is not None and accept in users:
-        loser = ratings.get(asker, initial) if asker_known else (p.unknown_mu, p.unknown_sigma)
-        ratings[accept] = ts.duel(ratings.get(accept, initial), loser, p)
-        changed.append(accept)
-    if len(users) >= 2:
-        prior = [ratings.get(u, initial) for u in users]
-        post = ts.rate_ranked([m for m, _ in prior], [s for _, s in prior], ranks, p)
-        for u, r in zip(users, post):
-            ratings[u] = r
-            changed.append(u)
-    return changed
-
-
 def replay_closed_weeks(matches: DataFrame, params: Params, lateness: str = "0 seconds") -> DataFrame:
     """Streaming replay keyed by tag; emits ``(tag, week, user_id, mu, sigma)`` per closed week."""
     p = params.trueskill
@@ -88,7 +70,7 @@ def replay_closed_weeks(matches: DataFrame, params: Params, lateness: str = "0 s
         if pending:
             state.setTimeoutTimestamp(max(week_end_ms(min(m[0] for m in pending)), watermark + 1))
         if out["tag"]:
-            yield _frame(out, HISTORY_SCHEMA)
+            yield pandas_batch(out, HISTORY_SCHEMA)
 
     return (
         matches.withWatermark("creation_date", lateness)
@@ -97,4 +79,4 @@ def replay_closed_weeks(matches: DataFrame, params: Params, lateness: str = "0 s
     )
 
 
-__all__ = ["apply_match", "replay_closed_weeks"]
+__all__ = ["replay_closed_weeks"]
