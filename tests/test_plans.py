@@ -34,3 +34,10 @@ def test_no_row_at_a_time_python(spark, tiny_dir):
 def test_hot_tag_list_is_broadcast(spark, tiny_dir):
     s = Stages.from_location(spark, tiny_dir)
     assert "BroadcastHashJoin" in _plan(s.question_hot_tags)
+
+
+def test_top_experts_limit_rows_before_the_shuffle(spark, tiny_dir):
+    from knowhow.plans import jobs
+
+    plan = _plan(jobs.top_experts_per_tag(spark, tiny_dir))
+    assert "WindowGroupLimit" in plan and "Partial" in plan
