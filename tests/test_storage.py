@@ -99,3 +99,18 @@ def test_checks_block_bad_tags(spark):
     st.write_by_tag(ds, path, checks)
     assert {r.tag for r in st.read_by_tag(spark, path).collect()} == {"b"}
     assert st.read_by_tag(spark, path).where(F.col("tag") == "a").count() == 0
+
+
+def test_load_sources_twice_keeps_one_typed_copy(spark, tiny_dir):
+    from knowhow.sources.tables import load_sources, read_stored_sources, read_table
+
+    store = tempfile.mkdtemp(prefix="run-") + "/sources"
+    load_sources(spark, tiny_dir, store)
+    report = {r.table_name: (r.rows_read, r.rows_kept) for r in load_sources(spark, tiny_dir, store).collect()}
+    stored = read_stored_sources(spark, store)
+    votes = read_table(spark, tiny_dir, "votes")
+    assert report["votes"] == (votes.count(), votes.select("id").distinct().count())
+    assert stored.votes.count() == report["votes"][1]
+    assert stored.votes.select("id").distinct().count() == stored.votes.count()
+    assert stored.users.count() == report["users"][0] == report["users"][1]
+    assert dict(stored.votes.dtypes)["creation_date"] == "timestamp"
