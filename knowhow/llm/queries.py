@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knowhow.llm import bpe, language, quality, toxicity
+from knowhow.llm import bpe, exact_dedup, language, line_rules, packing, quality, secrets, sharding, toxicity
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -59,3 +59,35 @@ def languages(spark: SparkSession, location: str) -> DataFrame:
     profiles = language.learn_profiles(documents.where(_fold(5) != 0))
     found = language.identify_language(documents, profiles)
     return found.select("doc_id", (_fold(5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def exact_duplicates(spark: SparkSession, location: str) -> DataFrame:
+    """Every document with the equal text that stays in its place."""
+    return exact_dedup.mark_duplicates(_table(spark, location, "documents"))
+
+
+def shards(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's shard, of 64."""
+    documents = _table(spark, location, "documents")
+    placed = sharding.assign_shards(documents, "doc_id", [f"shard-{i:02d}" for i in range(64)], spread=["text"])
+    return placed.select("doc_id", "slot", "shard")
+
+
+def packed_batches(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's length bucket and training batch."""
+    return packing.pack(_table(spark, location, "documents"), packing.token_estimate(F.col("text")))
+
+
+def line_rules_verdicts(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's quality measures and whether it is kept; ``source`` is its host."""
+    return line_rules.apply_rules(_table(spark, location, "documents"))
+
+
+def credentials(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's credentials: counts of the base kinds, their digest and all spans."""
+    found = secrets.find_secrets(_table(spark, location, "documents"))
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    counts = [secrets.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
+    return found.select(
+        "doc_id", *counts, F.sha2(secrets.describe(base), 256).alias("base_sha256"), secrets.describe(F.col("spans")).alias("spans")
+    )
