@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from knowhow.llm.common import lower_ascii, stored
@@ -98,8 +98,17 @@ def mark_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
 
 
 def drop_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
-    """The documents that stay, one for each text, with all their columns."""
-    dropped = mark_duplicates(documents, block).where("NOT kept").select("doc_id", "text_sha256")
+    """One row for each text, that of the largest doc_id, with all its columns."""
     digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
-    rows = documents.join(dropped, documents["doc_id"].eqNullSafe(dropped["doc_id"]) & (digest == dropped["text_sha256"]), "left_anti")
-    return rows
+    dropped = mark_duplicates(documents, block).where("NOT kept")
+    rows = _without(documents, dropped.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")), digest)
+    again = rows.groupBy(F.col("doc_id").alias("_id"), digest.alias("_digest")).count().where("count > 1").drop("count")
+    if again.isEmpty():
+        return rows
+    # Rows that come more than once with the same id and text: only they are moved to be compared.
+    repeated = rows.join(again, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")))
+    return _without(rows, again, digest).unionByName(repeated.dropDuplicates(["_id", "_digest"]).select(documents.columns))
+
+
+def _without(documents: DataFrame, gone: DataFrame, digest: Column) -> DataFrame:
+    return documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")

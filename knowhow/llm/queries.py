@@ -7,11 +7,12 @@ and returns one row per document.
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knowhow.llm import bpe, exact_dedup, language, line_rules, packing, quality, secrets, sharding, toxicity
+from knowhow.llm import bpe, exact_dedup, language, line_rules, packing, quality, secrets, sharding, shingle_join, toxicity
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -91,3 +92,9 @@ def credentials(spark: SparkSession, location: str) -> DataFrame:
     return found.select(
         "doc_id", *counts, F.sha2(secrets.describe(base), 256).alias("base_sha256"), secrets.describe(F.col("spans")).alias("spans")
     )
+
+
+def similar_documents(spark: SparkSession, location: str) -> DataFrame:
+    """Every document's group of near copies: three-word shingles, nine tenths of the union shared."""
+    found = shingle_join.similar_groups(_table(spark, location, "documents"), width=3, similarity=Fraction(9, 10))
+    return found.select("doc_id", "n_shingles", "component_id", "n_links")

@@ -56,7 +56,8 @@ def _matches(text: Column, kind: str) -> Column:
 def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
     """``doc_id, text_hash, spans`` for every document, spans in order of start, then kind.
 
-    A span has ``start`` and ``end`` (characters, end exclusive) and ``kind``.
+    A span has ``start`` and ``end`` (characters, end exclusive), ``kind`` and
+    ``covered``, the furthest end of the spans so far.
     Weak parts are joined to the nearest parts before and after them in their
     document; one is reported if another role stands within ``reach`` and either
     of the two is a secret. A null text counts as empty. Rows that agree in
@@ -90,12 +91,17 @@ def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
 
     completed = F.when(F.col("role") == "secret", near("who") | near("where")).otherwise(near("secret"))
     rows = rows.withColumn("reported", F.col("ok") & ((F.col("kind") < len(BASE_KINDS)) | completed))
+    to_here = Window.partitionBy(*key).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("covered", F.max(F.when(F.col("reported"), F.col("end"))).over(to_here))
     names = F.array(*map(F.lit, KINDS))
-    span = F.when(F.col("reported"), F.struct("start", "kind", "end"))
+    span = F.when(F.col("reported"), F.struct("start", "kind", "end", "covered"))
     return rows.groupBy(*key).agg(F.sort_array(F.collect_list(span)).alias("spans")).select(
         *key,
         F.transform(
-            "spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind"))
+            "spans",
+            lambda s: F.struct(
+                s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind"), s["covered"].alias("covered")
+            ),
         ).alias("spans"),
     )
 
@@ -119,14 +125,10 @@ def mask_secrets(documents: DataFrame, reach: int = REACH, mask: str = "[removed
     text, spans = F.col("text"), F.col("_spans")
     # Text before the first span, then for each span the mask and the text up to the next one.
     # A span that starts before an earlier one ends adds no mask of its own.
-    reached = lambda i: F.array_max(F.transform(F.slice(spans, 1, i), lambda s: s["end"]))
+    following = lambda i: F.coalesce(F.get(spans, i + 1)["start"], F.char_length(text))
     piece = lambda s, i: F.concat(
-        F.when((i > 0) & (s["start"] < F.coalesce(reached(i), F.lit(0))), "").otherwise(mask),
-        F.substring(
-            text,
-            reached(i + 1) + 1,
-            F.greatest(F.lit(0), F.coalesce(F.get(spans, i + 1)["start"], F.char_length(text)) - reached(i + 1)),
-        ),
+        F.when(s["start"] < F.get(spans, i - 1)["covered"], "").otherwise(mask),
+        F.substring(text, s["covered"] + 1, F.greatest(F.lit(0), following(i) - s["covered"])),
     )
     masked = F.concat(F.substring(text, F.lit(1), spans[0]["start"]), F.array_join(F.transform(spans, piece), ""))
     same = documents["doc_id"].eqNullSafe(F.col("_id")) & (F.xxhash64(F.coalesce(documents["text"], F.lit(""))) == F.col("_hash"))
