@@ -30,7 +30,7 @@ def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group whose five-word shingles overlap by four fifths or more."""
+    """One document of each group whose five-word shingles overlap by nine tenths or more."""
     return shingle_join.keep_one_of_each(docs).select(docs.columns)
 
 

@@ -4,42 +4,43 @@ Documents by shingles form a sparse 0/1 matrix; its product with its own
 transpose holds the overlap of every pair. Only small blocks of that product can
 hold a pair that is similar enough, and only they are computed:
 
-1. Of two similar documents, each has one of the other's shingles among its own
-   rarest few (how few follows from both sizes). Documents that share such a
-   shingle and are of similar size fall into one family.
+1. Sets that are similar differ in few shingles. All possible shingles are cut
+   into more parts than that, so in one part at least the two sets are equal.
+   Sets of similar size that are equal in a part fall into one family.
 2. The rows of a family are cut into blocks, and each pair of blocks is
    multiplied in a task of its own, which keeps the pairs that pass and returns a
    tree over them. So a family of near copies never becomes a table of pairs.
 
-The result is exact for any order of rarity, so that is estimated. Shingles are
-compared by 64-bit hashes.
+Shingles are compared by 64-bit hashes.
 """
 
 from __future__ import annotations
 
 import hashlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from fractions import Fraction
 from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from knowhow.llm.common import stored
 from knowhow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
-SIMILARITY = Fraction(4, 5)
-#: Shingles that are told apart as common, at most; beyond them, order only affects speed.
-COMMON_SHINGLES = 200_000
-#: A shingle is reported as common by a task that meets it in so many documents of one batch.
-COMMON_IN_BATCH = 3
+#: Below some 0.85, parts hold so few shingles that unlike texts share them and families grow large.
+SIMILARITY = Fraction(9, 10)
 #: Shingles and documents in one block of a family's rows, about.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1_024
 #: Words whose hashes a task remembers before it starts afresh.
 REMEMBERED_WORDS = 500_000
+#: Sets of which a task remembers that it has given their keys.
+REMEMBERED_SETS = 200_000
+#: Bits of the filter that keeps documents without a family from being moved.
+FILTER_BITS = 1 << 25
 
 Words = dict[bytes, int]
 
@@ -65,62 +66,59 @@ def shingles(text: str | None, width: int, known: Words) -> np.ndarray:
     return np.unique(total)
 
 
-def _common(documents: DataFrame, width: int) -> np.ndarray:
-    """Shingles that many documents share, rarest first (at most :data:`COMMON_SHINGLES`)."""
+class Parts:
+    """The keys of a set: for its range of sizes, the contents of each part of the shingles.
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: Words = {}
-        for batch in batches:
-            sets = [shingles(t.as_py(), width, known) for t in batch.column(0)]
-            grams, counts = np.unique(np.concatenate(sets or [np.empty(0, np.uint64)]), return_counts=True)
-            often = counts >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(counts[often].astype(np.int64))], ["gram", "n"])
-
-    rows = (
-        documents.select("text").mapInArrow(count, "gram long, n long")
-        .groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(COMMON_SHINGLES).toPandas()
-    )
-    return rows["gram"].to_numpy(np.int64).view(np.uint64)[::-1]
+    Two similar sets have a key in common at least. There are some more parts
+    than differences can touch, so that a set can leave out its empty ones; one
+    with more empty parts than that gives their keys as well.
+    """
+
+    def __init__(self, similarity: Fraction) -> None:
+        self.t = similarity
+        width = float(similarity) ** -3
+        self.bounds = sorted({int(np.ceil(width**k)) for k in range(int(40 / log(width)))})
+
+    def keys(self, own: np.ndarray) -> np.ndarray:
+        """Keys of one sorted set."""
+        t, n, found = self.t, len(own), []
+        total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(own * np.uint64(0xD6E8FEB86659FD93))])
+        largest_partner = n * t.denominator // t.numerator
+        for size_range in range(bisect_right(self.bounds, n) - 1, bisect_right(self.bounds, largest_partner)):
+            # Most shingles in which similar sets of this range of sizes differ.
+            differ = 2 * (self.bounds[size_range + 1] - 1) * (t.denominator - t.numerator) // (t.denominator + t.numerator)
+            spare = 2 + differ // 128
+            parts = differ + 1 + spare
+            edges = np.arange(1, parts, dtype=np.uint64) * np.uint64((1 << 64) // parts)
+            cuts = np.concatenate([[0], np.searchsorted(own, edges), [n]])
+            place = np.arange(parts, dtype=np.uint64) + np.uint64(size_range << 40)
+            keys = (total[cuts[1:]] - total[cuts[:-1]]) ^ (place * np.uint64(0x9E3779B97F4A7C15))
+            keys *= np.uint64(0xBF58476D1CE4E5B9)
+            keys ^= keys >> np.uint64(32)
+            filled = np.diff(cuts) > 0
+            found.append(keys if (~filled).sum() > spare else keys[filled])
+        return np.concatenate(found).view(np.int64)
 
 
 def _signatures(documents: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """``doc_id, text_hash, size, node, keys`` per row: set size, digest of the set, and where to look for partners.
+    """``doc_id, text_hash, size, node, keys`` per row: set size, digest of the set, and its keys.
 
-    A key stands for one rare shingle and one range of sizes. Similar sets have a
-    key in common; sets with the same digest are equal.
+    Sets with the same digest are equal; a task gives the keys of such sets once.
     """
-    common = _common(documents, width)
-    order = np.argsort(common)
-    shared = documents.sparkSession.sparkContext.broadcast((common[order], order + 1))
-    t, step = similarity, -log(similarity)
-
-    def overlap(one: int, other: int) -> int:
-        """Fewest shared shingles that make sets of these sizes similar."""
-        return -(-(t.numerator * (one + other)) // (t.numerator + t.denominator))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Words = {}
-        grams, ranks = shared.value
+        parts, given = Parts(similarity), set()
         for batch in batches:
             sizes, nodes, keys = [], [], []
             for text in batch.column("text"):
                 own = shingles(text.as_py(), width, known)
-                n = len(own)
-                sizes.append(n)
-                nodes.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest())
-                if not n:
-                    keys.append(np.empty(0, np.int64))
-                    continue
-                if len(grams):
-                    at = np.searchsorted(grams, own).clip(max=len(grams) - 1)
-                    own = own[np.argsort(np.where(grams[at] == own, ranks[at], 0), kind="stable")]
-                # Partners as large as this set or smaller, or of the same range; then those of the next range.
-                band = int(log(n) / step + 1e-9)
-                least = -(-t.numerator * n // t.denominator)
-                following = max(n, int(np.exp((band + 1) * step)))
-                same = own[: n - overlap(n, least) + 1] ^ np.uint64(band)
-                larger = own[: max(0, n - overlap(n, following) + 1)] ^ np.uint64(band + 1)
-                keys.append(np.concatenate([same, larger]).view(np.int64))
+                node = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
+                sizes.append(len(own))
+                nodes.append(node)
+                keys.append(parts.keys(own) if len(own) and node not in given else np.empty(0, np.int64))
+                if len(given) < REMEMBERED_SETS:
+                    given.add(node)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(sizes, pa.int64()), pa.array(nodes, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
                 ["doc_id", "text_hash", "size", "node", "keys"],
@@ -132,11 +130,31 @@ def _signatures(documents: DataFrame, width: int, similarity: Fraction) -> DataF
 def _families(sets: DataFrame) -> DataFrame:
     """``short, family`` for sets that share a key with another; ``short`` are 64 bits of the digest."""
     entries = sets.select("short", F.explode("keys").alias("key"))
-    hubs = entries.groupBy("key").agg(F.min("short").alias("hub"), F.max("short").alias("last")).where("hub < last").drop("last")
-    edges = entries.join(hubs, "key").select(F.col("short").alias("a"), F.col("hub").alias("b"))
+    hub = F.min("short").over(Window.partitionBy("key"))
+    edges = entries.select(F.col("short").alias("a"), hub.alias("b"))
     return connected_components(edges).select(F.col("node").alias("short"), F.col("root").alias("family"))
 
 
+def _only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``documents`` without most rows whose text_hash is not among ``chosen``; a filter of fixed size tells."""
+    slot = F.col("_hash").bitwiseAND(F.lit(FILTER_BITS - 1))
+    pages = (
+        chosen.groupBy(F.shiftright(slot, 15).alias("page"))
+        .agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32_767))).alias("bits")).collect()
+    )
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for page in pages:
+        bits[page["page"]] = np.frombuffer(page["bits"], np.uint8)
+    shared = documents.sparkSession.sparkContext.broadcast(bits.ravel())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column("text_hash").to_numpy() & (FILTER_BITS - 1)
+            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def multiply(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
     """For each pair of sets, whether they are similar: the product of their 0/1 rows against the bound."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
@@ -197,7 +215,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, similarity:
     )
     chosen = chosen.join(blocks.where("members > 1"), "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "node", "family", "block", "blocks")
-    same = keyed["doc_id"].eqNullSafe(F.col("_id")) & (keyed["text_hash"] == F.col("_hash"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Words = {}
@@ -205,7 +223,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, similarity:
             sets = [shingles(t.as_py(), width, known).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], [*batch.schema.names[1:], "grams"])
 
-    members = keyed.join(chosen, same).select("text", "node", "family", "block", "blocks")
+    members = _only(keyed, chosen).join(chosen, same).select("text", "node", "family", "block", "blocks")
     members = members.mapInArrow(rows, "node binary, family long, block long, blocks long, grams binary").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
