@@ -99,13 +99,3 @@ def micros(ts: datetime) -> int:
     if ts.tzinfo is None:
         ts = ts.replace(tzinfo=UTC)
     return (ts - datetime(1970, 1, 1, tzinfo=UTC)) // timedelta(microseconds=1)
-
-
-def scaled_min_tag_count(question_rows: int, share: float = 0.0005) -> int:
-    """Frequent-tag threshold for a site of ``question_rows`` questions.
-
-    The default of 10,000 suits a full public site of about twenty million
-    questions, i.e. one question in two thousand; smaller extracts keep the same
-    share so that the tag-similarity table keeps its shape.
-    """
-    return int(question_rows * share)

@@ -27,7 +27,7 @@ cohort AS (
 ),
 freq AS (
   SELECT tag_name, count FROM tags
-  WHERE count > (SELECT CAST(floor(count(*) * 0.0005) AS BIGINT) FROM posts_questions)
+  WHERE count > 0
 ),
 tar AS (SELECT tag_name FROM freq ORDER BY count DESC, tag_name LIMIT 10),
 pieces AS (SELECT q.id, t.tag FROM posts_questions q, unnest(list_distinct(string_split(q.tags, '|'))) AS t(tag)),

@@ -14,7 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knowhow.config import Params, scaled_min_tag_count
+from knowhow.config import Params
 from knowhow.operators import features as ft
 from knowhow.operators import graph as gr
 from knowhow.operators import ratings as rt
@@ -28,9 +28,9 @@ from knowhow.sources.tables import Sources, read_sources
 EXAMPLE_AS_OF = date(2011, 12, 31)
 
 
-def example_params(sources: Sources, as_of: date = EXAMPLE_AS_OF) -> Params:
-    """Default parameters with the frequent-tag minimum scaled to the extract's question count."""
-    return Params(as_of=as_of, min_tag_count=scaled_min_tag_count(sources.questions.count()))
+def example_params(as_of: date = EXAMPLE_AS_OF) -> Params:
+    """Default parameters for small extracts, where every tag that is used counts as frequent."""
+    return Params(as_of=as_of, min_tag_count=0)
 
 
 class Stages:
@@ -44,7 +44,7 @@ class Stages:
     @classmethod
     def from_location(cls, spark: SparkSession, location: str, params: Params | None = None) -> "Stages":
         src = read_sources(spark, location)
-        return cls(src, params or example_params(src))
+        return cls(src, params or example_params())
 
     @property
     def spark(self) -> SparkSession:

@@ -22,13 +22,14 @@ from knowhow.operators import text as tx
 from knowhow.operators.tags import tag_list
 from knowhow.sources import store as st
 
-# Votes may arrive this long after their date (the largest delivery delay plus a day).
-VOTE_LATENESS = "61 days"
 
+def distinct_votes(votes: DataFrame) -> DataFrame:
+    """Each vote id once, however late and however many times it is delivered.
 
-def distinct_votes(votes: DataFrame, lateness: str = VOTE_LATENESS) -> DataFrame:
-    """Each vote id once, however many times it is delivered within the allowed lateness."""
-    return votes.withWatermark("creation_date", lateness).dropDuplicates(["id", "creation_date"])
+    There is no watermark, as it would drop late votes; the state keeps every
+    vote id, so large sites need a state store on disk.
+    """
+    return votes.dropDuplicates(["id"])
 
 
 def running_answer_vote_scores(votes: DataFrame, early: DataFrame, params: Params) -> DataFrame:

@@ -24,8 +24,12 @@ STATE_SCHEMA = "ratings string, pending string"
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def replay_closed_weeks(matches: DataFrame, params: Params, lateness: str = "0 seconds") -> DataFrame:
-    """Streaming replay keyed by tag; emits ``(tag, week, user_id, mu, sigma)`` per closed week."""
+def replay_closed_weeks(matches: DataFrame, params: Params, lateness: str | None = None) -> DataFrame:
+    """Streaming replay keyed by tag; emits ``(tag, week, user_id, mu, sigma)`` per closed week.
+
+    A week closes ``lateness`` after its end, by default a week: matches may come
+    in any order within their week.
+    """
     p = params.trueskill
     week_ms = params.week_days * 86_400_000
     origin_ms = params.origin_day * 86_400_000
@@ -73,7 +77,7 @@ def replay_closed_weeks(matches: DataFrame, params: Params, lateness: str = "0 s
             yield pandas_batch(out, HISTORY_SCHEMA)
 
     return (
-        matches.withWatermark("creation_date", lateness)
+        matches.withWatermark("creation_date", lateness or f"{params.week_days} days")
         .groupBy("tag")
         .applyInPandasWithState(step, HISTORY_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     )
