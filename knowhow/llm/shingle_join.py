@@ -4,9 +4,12 @@ Documents by shingles form a sparse 0/1 matrix; its product with its own
 transpose holds the overlap of every pair. Only small blocks of that product can
 hold a pair that is similar enough, and only they are computed:
 
-1. Sets that are similar differ in few shingles. All possible shingles are cut
-   into more parts than that, so in one part at least the two sets are equal.
-   Sets of similar size that are equal in a part fall into one family.
+1. Sets that are similar differ in few shingles, and two ways use that to put
+   them into one family. For a high similarity, all possible shingles are cut
+   into more parts than that, so in one part at least the two sets are equal
+   (``_equal_part_keys``). Below it, sets are compared by their rarest
+   shingles: of one more than can differ, they share at least one
+   (``_rare_shingle_keys``). Neither way misses a pair.
 2. The rows of a family are cut into blocks, and each pair of blocks is
    multiplied in a task of its own, which keeps the pairs that pass and returns a
    tree over them. So a family of near copies never becomes a table of pairs.
@@ -18,7 +21,7 @@ from __future__ import annotations
 
 import hashlib
 from bisect import bisect_right
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 from math import log
 
@@ -31,8 +34,11 @@ from knowhow.llm.common import stored
 from knowhow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
-#: Below some 0.85, parts hold so few shingles that unlike texts share them and families grow large.
-SIMILARITY = Fraction(9, 10)
+SIMILARITY = Fraction(4, 5)
+#: From here on, equal parts find the families; below, parts hold so few shingles that unlike texts share them.
+EQUAL_PARTS_FROM = Fraction(9, 10)
+#: Share of all possible shingles, in percent, that first tells which sets consist of their own shingles.
+FIRST_LOOK = 30
 #: Shingles and documents in one block of a family's rows, about.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1_024
 #: Words whose hashes a task remembers before it starts afresh.
@@ -100,15 +106,24 @@ class Parts:
         return np.concatenate(found).view(np.int64)
 
 
-def _signatures(documents: DataFrame, width: int, similarity: Fraction) -> DataFrame:
-    """``doc_id, text_hash, size, node, keys`` per row: set size, digest of the set, and its keys.
+def _first_look(own: np.ndarray) -> np.ndarray:
+    """The shingles of a sorted set that lie in the first ``FIRST_LOOK`` percent of all possible ones."""
+    return own[: np.searchsorted(own, np.uint64((1 << 64) // 100 * FIRST_LOOK))].view(np.int64)
+
+
+def _all_shingles(own: np.ndarray) -> np.ndarray:
+    return own.view(np.int64)
+
+
+def _signatures(documents: DataFrame, width: int, keys_of: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+    """``doc_id, text_hash, size, node, keys, short`` per row: set size, digest of the set, its keys, 64 bits of the digest.
 
     Sets with the same digest are equal; a task gives the keys of such sets once.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Words = {}
-        parts, given = Parts(similarity), set()
+        given: set[bytes] = set()
         for batch in batches:
             sizes, nodes, keys = [], [], []
             for text in batch.column("text"):
@@ -116,7 +131,7 @@ def _signatures(documents: DataFrame, width: int, similarity: Fraction) -> DataF
                 node = hashlib.blake2b(own.tobytes(), digest_size=16).digest()
                 sizes.append(len(own))
                 nodes.append(node)
-                keys.append(parts.keys(own) if len(own) and node not in given else np.empty(0, np.int64))
+                keys.append(keys_of(own) if len(own) and node not in given else np.empty(0, np.int64))
                 if len(given) < REMEMBERED_SETS:
                     given.add(node)
             yield pa.RecordBatch.from_arrays(
@@ -124,12 +139,52 @@ def _signatures(documents: DataFrame, width: int, similarity: Fraction) -> DataF
                 ["doc_id", "text_hash", "size", "node", "keys"],
             )
 
-    return documents.mapInArrow(sign, "doc_id long, text_hash long, size long, node binary, keys array<long>")
+    signed = documents.mapInArrow(sign, "doc_id long, text_hash long, size long, node binary, keys array<long>")
+    return signed.withColumn("short", F.xxhash64("node"))
+
+
+def _one_of_each_set(sets: DataFrame) -> DataFrame:
+    """``node, short, size, doc_id, text_hash``: one document for each set that has shingles."""
+    least = sets.where("size > 0").groupBy("node", "short").agg(F.min(F.struct("doc_id", "text_hash")).alias("d"), F.max("size").alias("size"))
+    return least.select("node", "short", "size", "d.*")
+
+
+def _texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+    """``text`` of the ``chosen`` documents (columns _id and _hash), with the other columns of ``chosen``."""
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
+    return _only(documents, chosen).join(chosen, same)
+
+
+def _equal_part_keys(sets: DataFrame) -> DataFrame:
+    """``short, key``: the contents of the parts of each set."""
+    return sets.select("short", F.explode("keys").alias("key"))
+
 
+def _rare_shingle_keys(documents: DataFrame, sets: DataFrame, width: int, similarity: Fraction) -> DataFrame:
+    """``short, key``: the rarest shingles of each set, one more than a similar set can lack.
 
-def _families(sets: DataFrame) -> DataFrame:
-    """``short, family`` for sets that share a key with another; ``short`` are 64 bits of the digest."""
-    entries = sets.select("short", F.explode("keys").alias("key"))
+    A set with more shingles of its own than that is similar to none. A part of
+    the shingles (``keys`` of ``sets``) rules out most sets in this way, so that
+    only the others need all of their shingles counted.
+    """
+    lacking = F.floor(F.col("size") * (similarity.denominator - similarity.numerator) / similarity.denominator)
+    own = (
+        sets.select("short", F.explode("keys").alias("gram")).groupBy("gram").agg(F.min("short").alias("short"), F.max("short").alias("last"))
+        .where("short = last").groupBy("short").agg(F.count("*").alias("own"))
+    )
+    possible = _one_of_each_set(sets).join(own, "short", "left").where(F.coalesce("own", F.lit(0)) <= lacking)
+    possible = stored(possible.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
+    texts = _texts_of(documents, possible).select("doc_id", "text_hash", "text")
+    grams = stored(_signatures(texts, width, _all_shingles).select("short", "size", F.explode("keys").alias("gram")))
+    counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
+    # Repeated rows of a document give its shingles again, hence a set.
+    shared = grams.join(counts, "gram").groupBy("short", "size").agg(F.sort_array(F.collect_set(F.struct("n", "gram"))).alias("shared"))
+    rarest = (lacking + 1 - (F.col("size") - F.size("shared"))).cast("int")
+    return shared.where(rarest > 0).select("short", F.explode(F.slice("shared", F.lit(1), rarest)).alias("entry")).select("short", F.col("entry.gram").alias("key"))
+
+
+def _families(entries: DataFrame) -> DataFrame:
+    """``short, family`` for sets that share a key with another (``entries``: short, key)."""
     hub = F.min("short").over(Window.partitionBy("key"))
     edges = entries.select(F.col("short").alias("a"), hub.alias("b"))
     return connected_components(edges).select(F.col("node").alias("short"), F.col("root").alias("family"))
@@ -201,21 +256,20 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, similarity:
     """
     text_hash = F.xxhash64(F.coalesce("text", F.lit("")))
     keyed = documents.select(documents["doc_id"].cast("long").alias("doc_id"), text_hash.alias("text_hash"), "text")
-    sets = stored(_signatures(keyed, width, similarity)).withColumn("short", F.xxhash64("node"))
-    families = _families(sets.where("size > 0"))
+    if similarity >= EQUAL_PARTS_FROM:
+        sets = stored(_signatures(keyed, width, Parts(similarity).keys))
+        families = _families(_equal_part_keys(sets))
+    else:
+        sets = stored(_signatures(keyed, width, _first_look))
+        families = _families(_rare_shingle_keys(keyed, sets, width, similarity))
 
     # One document of each set that has a family, with its block of the family's rows.
-    chosen = (
-        sets.where("size > 0").groupBy("node", "short").agg(F.min(F.struct("doc_id", "text_hash")).alias("d"), F.max("size").alias("size"))
-        .join(families, "short")
-    )
-    chosen = stored(chosen.select("node", "family", "size", "d.*"))
+    chosen = stored(_one_of_each_set(sets).join(families, "short").select("node", "family", "size", "doc_id", "text_hash"))
     blocks = chosen.groupBy("family").agg(
         F.ceil(F.greatest(F.sum("size") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).alias("blocks"), F.count("*").alias("members")
     )
     chosen = chosen.join(blocks.where("members > 1"), "family").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
     chosen = chosen.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "node", "family", "block", "blocks")
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known: Words = {}
@@ -223,7 +277,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, similarity:
             sets = [shingles(t.as_py(), width, known).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], [*batch.schema.names[1:], "grams"])
 
-    members = _only(keyed, chosen).join(chosen, same).select("text", "node", "family", "block", "blocks")
+    members = _texts_of(keyed, chosen).select("text", "node", "family", "block", "blocks")
     members = members.mapInArrow(rows, "node binary, family long, block long, blocks long, grams binary").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )

@@ -77,7 +77,8 @@ def test_equal_texts_keep_the_largest_id(spark):
     assert exact_dedup.drop_duplicates(documents(spark, ["a", "A"], [(1, "A", "en", "host", None)]), 4).count() == 1
 
 
-def test_similar_groups_equal_brute_force(spark):
+@pytest.mark.parametrize(("width", "similarity"), [(3, Fraction(9, 10)), (5, Fraction(4, 5)), (2, Fraction(1, 2))])
+def test_similar_groups_equal_brute_force(spark, width, similarity):
     pick, texts = random.Random(2), []
     for _ in range(25):
         base = [str(pick.randint(0, 999)) for _ in range(pick.choice([1, 2, 5, 12, 60, 200]))]
@@ -85,14 +86,14 @@ def test_similar_groups_equal_brute_force(spark):
             base = [w if pick.random() > 0.01 else "new" for w in base]
             texts.append(" ".join(base))
     words = [t.split() for t in texts]
-    sets = [{tuple(w[i : i + 3]) for i in range(max(1, len(w) - 2))} for w in words]
+    sets = [{tuple(w[i : i + width]) for i in range(max(1, len(w) - width + 1))} for w in words]
     root = list(range(len(sets)))
     for i, a in enumerate(sets):
         for j, b in enumerate(sets[:i]):
-            if 10 * len(a & b) >= 9 * len(a | b) and root[i] != root[j]:
+            if len(a & b) >= similarity * len(a | b) and root[i] != root[j]:
                 low, high = sorted((root[i], root[j]))
                 root = [low if r == high else r for r in root]
-    found = shingle_join.similar_groups(documents(spark, texts), 3, Fraction(9, 10)).collect()
+    found = shingle_join.similar_groups(documents(spark, texts), width, similarity).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in found} == {i: (len(s), root[i]) for i, s in enumerate(sets)}
 
 
