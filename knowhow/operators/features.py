@@ -150,9 +150,13 @@ def question_features(questions: DataFrame, cohort: DataFrame, params: Params) -
 
 
 def comment_features(comments: DataFrame, cohort: DataFrame, params: Params) -> DataFrame:
-    """Comments written in the first ``period`` days (distinct comment ids): count, mean span, max span."""
-    distinct = comments.select("id", "user_id", "creation_date").dropDuplicates(["id"])
-    return _activity_spans(distinct, "user_id", cohort, params, COMMENT_FEATURES)
+    """Comments written in the first ``period`` days (distinct comment ids): count, mean span, max span.
+
+    Comments are narrowed to the cohort's first. Repeats of a comment share its
+    author, so dropping them needs no other partitioning than that join.
+    """
+    own = comments.select("id", "user_id", "creation_date").join(cohort.select("user_id"), "user_id", "left_semi")
+    return _activity_spans(own.dropDuplicates(["user_id", "id"]), "user_id", cohort, params, COMMENT_FEATURES)
 
 
 def base_features(

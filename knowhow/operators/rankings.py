@@ -132,25 +132,17 @@ def weekly_edges(rankings: DataFrame, params: Params) -> DataFrame:
 
     For each ranking, each of its tags and each ordered pair of list positions
     where the second is strictly better ranked, one edge from the worse to the
-    better answerer. The pairs are formed inside each row with array functions
-    and partially aggregated before the shuffle. Returns ``(tag, week, src,
-    tar, weight)``.
+    better answerer. Each list entry is paired with the better ones in a row of
+    its own, so no row ever holds all pairs of a question; equal edges are added
+    up before the shuffle. Returns ``(tag, week, src, tar, weight)``.
     """
-    entries = F.arrays_zip("rank_id", "rank")
-    pairs = F.flatten(
-        F.transform(
-            entries,
-            lambda a: F.transform(
-                F.filter(entries, lambda b: b["rank"] < a["rank"]),
-                lambda b: F.named_struct(F.lit("src"), a["rank_id"], F.lit("tar"), b["rank_id"]),
-            ),
-        )
-    )
+    entries = with_week(rankings, params).select("week", "tags", F.arrays_zip("rank_id", "rank").alias("entries"))
+    worse = entries.select("week", "tags", "entries", F.explode("entries").alias("worse"))
+    better = F.filter("entries", lambda b: b["rank"] < F.col("worse.rank"))
     return (
-        with_week(rankings, params)
-        .select("week", F.explode("tags").alias("tag"), pairs.alias("p"))
-        .select("tag", "week", F.explode("p").alias("e"))
-        .groupBy("tag", "week", F.col("e.src").alias("src"), F.col("e.tar").alias("tar"))
+        worse.select("week", "tags", F.col("worse.rank_id").alias("src"), F.explode(better).alias("better"))
+        .select("week", "src", F.col("better.rank_id").alias("tar"), F.explode("tags").alias("tag"))
+        .groupBy("tag", "week", "src", "tar")
         .agg(F.count(F.lit(1)).alias("weight"))
     )
 

@@ -33,9 +33,12 @@ def text_measures(df: DataFrame, col: str = "body", key: str = "id") -> DataFram
 
     Computed inside each row from the token array (sorted, then folded over
     runs), so no shuffle is needed however many words there are. ``body_len``
-    is the number of distinct words.
+    is the number of distinct words. The token array comes out of a one-element
+    explode, which filters on it are not pushed through: so each body is cleaned
+    once, and only after any join that narrows ``df``.
     """
-    toks = df.where(F.col(col).isNotNull()).select(key, tx.words(tx.clean_html(F.col(col))).alias("w"))
+    tokens = tx.words(tx.clean_html(F.col(col)))
+    toks = df.where(F.col(col).isNotNull()).select(key, F.explode_outer(F.array(tokens)).alias("w"))
     return toks.where(F.size("w") > 0).select(
         key,
         tx.word_entropy(F.col("w")).alias("entropy"),

@@ -89,10 +89,11 @@ def write_partitioned(df: DataFrame, path: str, column: str, full: bool) -> str:
 
     A ``full`` version supersedes every earlier version; a partial one
     supersedes earlier versions only for the partition values it contains.
-    Nothing stored before is removed or rewritten. Returns the version folder.
+    Nothing stored before is removed or rewritten. Adaptive execution splits a
+    large partition value over several tasks and files. Returns the version folder.
     """
     target = f"{path.rstrip('/')}/{_version_name('full' if full else 'part')}"
-    df.repartition(column).write.mode("error").partitionBy(column).parquet(target)
+    df.hint("rebalance", F.col(column)).write.mode("error").partitionBy(column).parquet(target)
     return target
 
 
