@@ -159,6 +159,17 @@ def week_calendar(spark, params: Params) -> DataFrame:
     )
 
 
+def week_workload(calendar: DataFrame, rankings: DataFrame, judges: DataFrame, params: Params) -> DataFrame:
+    """The calendar's weeks with the ranked questions to replay and the members to judge in each.
+
+    Returns ``(week, start, end, rankings, judged)``; weeks without any count 0,
+    and questions or judge dates outside the calendar belong to no row.
+    """
+    ranked = with_week(rankings, params).groupBy("week").agg(F.count(F.lit(1)).alias("rankings"))
+    judged = judges.groupBy("week").agg(F.count(F.lit(1)).alias("judged"))
+    return calendar.join(ranked, "week", "left").join(judged, "week", "left").fillna(0, ["rankings", "judged"])
+
+
 def cumulative_edges(
     edges: DataFrame, params: Params, first_week: int = 0, last_week: int | None = None
 ) -> DataFrame:

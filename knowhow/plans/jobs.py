@@ -199,6 +199,11 @@ def judge_dates(spark: SparkSession, location: str) -> DataFrame:
     return _stages(spark, location).judge_dates
 
 
+def week_calendar(spark: SparkSession, location: str) -> DataFrame:
+    """The weeks that both replays step through, with the questions and members of each."""
+    return _stages(spark, location).week_calendar
+
+
 def weekly_edges(spark: SparkSession, location: str) -> DataFrame:
     """Outranked-by edges per tag and week."""
     return _stages(spark, location).weekly_edges

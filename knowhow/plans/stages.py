@@ -149,7 +149,8 @@ class Stages:
 
     @property
     def week_calendar(self) -> DataFrame:
-        return rk.week_calendar(self.spark, self.params)
+        calendar = rk.week_calendar(self.spark, self.params)
+        return rk.week_workload(calendar, self.accepted_answerers, self.judge_dates, self.params)
 
     @property
     def weekly_edges(self) -> DataFrame:

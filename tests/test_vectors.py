@@ -394,3 +394,14 @@ def test_cumulative_edges_week_bounds(spark, small_dir):
     full = rk.cumulative_edges(weekly, s.params).where("week between 30 and 55")
     bounded = rk.cumulative_edges(weekly, s.params, first_week=30, last_week=55)
     assert sorted(map(tuple, full.collect())) == sorted(map(tuple, bounded.collect()))
+
+
+def test_week_calendar_counts_questions_and_members(spark):
+    origin = datetime(2008, 7, 31, tzinfo=UTC)
+    asked = [(ts(origin, d),) for d in (-0.5, 0, 6.99, 7, 735)]
+    rankings = spark.createDataFrame(asked, "creation_date timestamp")
+    judges = spark.createDataFrame([("a", 1, 1), ("b", 1, 1), ("a", 2, 104), ("a", 3, 105)], "tag string, user_id long, week int")
+    rows = rk.week_workload(rk.week_calendar(spark, PARAMS), rankings, judges, PARAMS).orderBy("week").collect()
+    assert [r.week for r in rows] == list(range(105))
+    assert (rows[0].start, rows[0].end, rows[-1].end) == (date(2008, 7, 31), date(2008, 8, 6), date(2010, 8, 4))
+    assert {r.week: (r.rankings, r.judged) for r in rows if r.rankings or r.judged} == {0: (2, 0), 1: (1, 2), 104: (0, 1)}
