@@ -100,15 +100,19 @@ def mark_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
 def drop_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     """One row for each text, that of the largest doc_id, with all its columns."""
     digest = F.sha2(lower_ascii(F.coalesce("text", F.lit(""))), 256)
-    dropped = mark_duplicates(documents, block).where("NOT kept")
-    rows = _without(documents, dropped.select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest")), digest)
-    again = rows.groupBy(F.col("doc_id").alias("_id"), digest.alias("_digest")).count().where("count > 1").drop("count")
+    key = [F.col("doc_id").alias("_id"), digest.alias("_digest")]
+    dropped = mark_duplicates(documents, block).where("NOT kept").select(F.col("doc_id").alias("_id"), F.col("text_sha256").alias("_digest"))
+    # Rows that come more than once with the same id and text: only they are compared with each other.
+    again = stored(documents.select(*key).groupBy("_id", "_digest").count().where("count > 1").drop("count"))
     if again.isEmpty():
-        return rows
-    # Rows that come more than once with the same id and text: only they are moved to be compared.
-    repeated = rows.join(again, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")))
-    return _without(rows, again, digest).unionByName(repeated.dropDuplicates(["_id", "_digest"]).select(documents.columns))
+        return documents.join(dropped, _same(digest), "left_anti")
+    dropped = stored(dropped)
+    single = documents.join(dropped.unionByName(again), _same(digest), "left_anti")
+    staying = again.subtract(dropped)
+    repeated = documents.join(staying, _same(digest))
+    return single.unionByName(repeated.dropDuplicates(["_id", "_digest"]).select(documents.columns))
 
 
-def _without(documents: DataFrame, gone: DataFrame, digest: Column) -> DataFrame:
-    return documents.join(gone, F.col("doc_id").eqNullSafe(F.col("_id")) & (digest == F.col("_digest")), "left_anti")
+def _same(digest: Column) -> Column:
+    """Whether a document is the one of ``_id`` and ``_digest``; null-safe, so that joins of both kinds share a shuffle."""
+    return F.col("doc_id").eqNullSafe(F.col("_id")) & digest.eqNullSafe(F.col("_digest"))

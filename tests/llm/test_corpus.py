@@ -75,6 +75,10 @@ def test_equal_texts_keep_the_largest_id(spark):
         assert (r.keep_id, r.group_size) == groups[lower[r.doc_id]]
         assert r.text_sha256 == hashlib.sha256(lower[r.doc_id].encode()).hexdigest()
     assert exact_dedup.drop_duplicates(documents(spark, ["a", "A"], [(1, "A", "en", "host", None)]), 4).count() == 1
+    # Repeated rows of documents that go, stay, and have no id.
+    extra = [(0, "a", None, None, None), (5, "A", None, None, None), (5, "A", None, None, None), (None, "c", None, None, None), (None, "c", None, None, None)]
+    left = exact_dedup.drop_duplicates(documents(spark, ["a", "b"], extra), 4).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [("A", 5), ("b", 1), ("c", None)]
 
 
 @pytest.mark.parametrize(("width", "similarity"), [(3, Fraction(9, 10)), (5, Fraction(4, 5)), (2, Fraction(1, 2))])
