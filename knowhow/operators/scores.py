@@ -170,7 +170,6 @@ def apply_vote_batch(state: VoteScoreState | None, batch: DataFrame, early: Data
     fresh = batch.select("id", "post_id", "vote_type_id", "creation_date").dropDuplicates(["id"])
     if state is not None:
         fresh = fresh.join(state.applied, "id", "left_anti")
-    fresh = fresh.persist()
     delta = answer_vote_scores(early, fresh, params).select("id", "score600", "score120", "acception")
     applied = fresh.select("id")
     if state is None:

@@ -188,8 +188,9 @@ def upsert_rankings_by_week(stored_path: str, current: DataFrame, params: Params
     """Store new versions of only the week partitions whose rankings differ from ``current``.
 
     A week's content is compared through an order-independent fingerprint (the
-    sum and count of row hashes); unchanged weeks keep their files. Returns the
-    stored rankings read back.
+    sum and count of row hashes); unchanged weeks keep their files. If a stored
+    week has no rankings any more, all weeks are stored anew. Returns the stored
+    rankings read back.
     """
     spark = current.sparkSession
     fresh = rankings_with_week(current, params)
@@ -203,16 +204,13 @@ def upsert_rankings_by_week(stored_path: str, current: DataFrame, params: Params
     if partitioned_done(spark, stored_path):
         stored = read_rankings(spark, stored_path, params)
         old = fingerprint(stored).withColumnRenamed("h", "h0").withColumnRenamed("n", "n0")
-        changed = (
-            fingerprint(fresh)
-            .join(old, "week", "left")
-            .where(F.col("h0").isNull() | (F.col("h") != F.col("h0")) | (F.col("n") != F.col("n0")))
-            .select("week")
-        )
-        delta = fresh.join(F.broadcast(changed), "week", "left_semi").persist()
-        if not delta.isEmpty():
-            write_partitioned(delta, stored_path, "week", full=False)
-        delta.unpersist()
+        differs = F.col("h0").isNull() | (F.col("h") != F.col("h0")) | (F.col("n") != F.col("n0"))
+        weeks = fingerprint(fresh).join(old, "week", "full").select("week", F.col("h").isNull().alias("gone"), differs.alias("changed")).persist()
+        if not weeks.where("gone").isEmpty():
+            write_partitioned(fresh, stored_path, "week", full=True)
+        elif not weeks.where("changed").isEmpty():
+            write_partitioned(fresh.join(weeks.where("changed"), "week", "left_semi"), stored_path, "week", full=False)
+        weeks.unpersist()
     else:
         write_partitioned(fresh, stored_path, "week", full=True)
     return read_rankings(spark, stored_path, params)

@@ -10,6 +10,7 @@ up, from the final watermark.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,37 +35,38 @@ def _snapshot_weeks(cumulative: DataFrame, batch_edges: DataFrame, first: int, l
 
 
 class SnapshotWriter:
-    """``foreachBatch`` target that keeps the cumulative graph and stores closed-week snapshots."""
+    """``foreachBatch`` target that keeps the cumulative graph and stores closed-week snapshots.
+
+    The stored graph is named for the last week in it, and it is written after
+    the snapshots up to that week. A restarted stream therefore goes on after
+    that week, and a repeated batch replaces its snapshots or changes nothing.
+    """
 
     def __init__(self, spark: SparkSession, store: str, params: Params):
         self.spark = spark
         self.store = store.rstrip("/")
         self.params = params
-        self.done_week = -1
 
-    @property
-    def graph_path(self) -> str:
-        return f"{self.store}/cumulative"
+    def _graph(self, week: int) -> str:
+        return f"{self.store}/graphs/through={week:05d}"
 
-    def _cumulative(self) -> DataFrame:
-        if st.stage_done(self.spark, self.graph_path):
-            return st.read_stage(self.spark, self.graph_path)
-        return self.spark.createDataFrame([], _EMPTY_EDGES)
+    def _done_week(self) -> int:
+        weeks = sorted((int(n.split("=")[1]) for n in st.list_children(self.spark, f"{self.store}/graphs")), reverse=True)
+        return next((w for w in weeks if st.stage_done(self.spark, self._graph(w))), -1)
 
     def _emit(self, batch_edges: DataFrame, last: int) -> None:
-        first = self.done_week + 1
-        if last < first:
+        done = self._done_week()
+        if last <= done:
             return
-        rows = _snapshot_weeks(self._cumulative(), batch_edges, first, last, self.params)
-        st.write_stage(rows, f"{self.store}/snapshots/weeks={first:05d}-{last:05d}")
+        graph = st.read_stage(self.spark, self._graph(done)) if done >= 0 else self.spark.createDataFrame([], _EMPTY_EDGES)
+        rows = _snapshot_weeks(graph, batch_edges, done + 1, last, self.params)
+        st.write_stage(rows, f"{self.store}/snapshots/from={done + 1:05d}")
         merged = (
-            self._cumulative()
-            .unionByName(batch_edges.where(F.col("week") <= last).select("tag", "src", "tar", "weight"))
+            graph.unionByName(batch_edges.where(F.col("week") <= last).select("tag", "src", "tar", "weight"))
             .groupBy("tag", "src", "tar")
             .agg(F.sum("weight").alias("weight"))
         )
-        st.write_stage(merged, self.graph_path)
-        self.done_week = last
+        st.write_stage(merged, self._graph(last))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -85,10 +87,10 @@ class SnapshotWriter:
     def result(self) -> DataFrame:
         folder = f"{self.store}/snapshots"
         parts = [st.read_stage(self.spark, f"{folder}/{n}") for n in sorted(st.list_children(self.spark, folder))]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        if not parts:
+            none = self.spark.createDataFrame([], _EMPTY_EDGES)
+            return _snapshot_weeks(none, none.withColumn("week", F.lit(0)), 0, 0, self.params)
+        return reduce(DataFrame.unionByName, parts)
 
 
 def stream_pagerank_snapshots(closed_edges: DataFrame, params: Params, store: str, checkpoint: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from knowhow.config import Params
 from knowhow.functions.time import span_days, ts_literal, week_of_ts
+from knowhow.operators import scores as sc
 from knowhow.operators import text as tx
 from knowhow.operators.tags import tag_list
 from knowhow.sources import store as st
@@ -165,7 +166,7 @@ def run_until_caught_up(
     if output_mode == "append":
         query = writer.format("parquet").option("path", sink).outputMode("append").start()
         query.awaitTermination()
-        return spark.read.parquet(sink)
+        return spark.read.schema(stream.schema).parquet(sink)
 
     def store_batch(batch: DataFrame, batch_id: int) -> None:
         st.write_stage(finish(batch) if finish else batch, sink)
@@ -175,6 +176,25 @@ def run_until_caught_up(
     return st.read_stage(spark, sink)
 
 
+def store_vote_batch(path: str, batch: DataFrame, early: DataFrame, params: Params) -> sc.VoteScoreState:
+    """Merge a batch of votes into the vote scores stored under ``path`` and return the stored state.
+
+    Scores and the ids of the votes counted in them are rows of one table, so a
+    new version holds both or neither: a batch that failed half way is simply
+    applied again.
+    """
+
+    def stored() -> sc.VoteScoreState:
+        rows = st.read_stage(early.sparkSession, path)
+        return sc.VoteScoreState(rows.where("NOT is_vote").drop("is_vote"), rows.where("is_vote").select("id"))
+
+    old = stored() if st.stage_done(early.sparkSession, path) else None
+    state = sc.apply_vote_batch(old, batch, early, params)
+    scores = state.scores.withColumn("is_vote", F.lit(False))
+    st.write_stage(scores.unionByName(state.applied.withColumn("is_vote", F.lit(True)), allowMissingColumns=True), path)
+    return stored()
+
+
 def carrying_posts(questions: DataFrame, answers: DataFrame, tags: DataFrame, params: Params) -> DataFrame:
     """Static ``(post_id, tag)``: hot-tag questions and the answers to them."""
     from knowhow.operators.reports import carrying_questions
@@ -213,5 +233,6 @@ __all__ = [
     "running_question_window_scores",
     "running_tag_counts",
     "running_weekly_votes",
+    "store_vote_batch",
     "weekly_activity_with_votes",
 ]

@@ -48,6 +48,9 @@ def test_week_refresh_touches_only_changed_weeks(spark):
     assert set(st.live_partitions(spark, path, "week").items()) == after
     got = {r.id: r.rank_id for r in st.read_rankings(spark, path, PARAMS).collect()}
     assert got == {1: [5], 2: [7, 6]}
+    # A week without rankings any more goes from the store as well.
+    st.upsert_rankings_by_week(path, new.where("id = 2"), PARAMS)
+    assert [r.id for r in st.read_rankings(spark, path, PARAMS).collect()] == [2]
 
 
 def test_read_rankings_by_date_range_and_tag(spark):
