@@ -91,7 +91,8 @@ def mark_duplicates(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     text has one. Other columns are left out.
     """
     named = stored(text_identities(documents, block))
-    groups = named.groupBy("identity").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
+    # Stored, so that adaptive execution can split the join where one text has very many copies.
+    groups = stored(named.groupBy("identity").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")))
     return named.join(groups, "identity").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"
     )
