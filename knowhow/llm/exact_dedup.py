@@ -61,9 +61,10 @@ def text_identities(documents: DataFrame, block: int = BLOCK) -> DataFrame:
     Texts are compared after A-Z are put in lower case. Rows that agree in both
     doc_id and text are one document.
     """
-    text = lower_ascii(F.coalesce("text", F.lit("")))
-    blocks = F.when(text == "", F.array(F.lit(""))).otherwise(F.regexp_extract_all(text, F.lit(f"(?s).{{1,{block}}}"), F.lit(0)))
-    cut = documents.select("doc_id", F.unhex(F.sha2(text, 256)).alias("digest"), blocks.alias("blocks"))
+    # A column of its own, as Spark would otherwise lower the text once for each use.
+    lowered = documents.select("doc_id", lower_ascii(F.coalesce("text", F.lit(""))).alias("text"))
+    blocks = F.regexp_extract_all("text", F.lit(rf"(?s)\A\z|.{{1,{block}}}"), F.lit(0))
+    cut = lowered.select("doc_id", F.unhex(F.sha2("text", 256)).alias("digest"), blocks.alias("blocks"))
     cut = cut.select("doc_id", "digest", F.size("blocks").alias("left"), F.posexplode("blocks").alias("at", "block"))
     level, found = stored(name_values(cut, ["block"])), []
     key = ["doc_id", "digest"]
