@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knowhow.llm import exact_dedup, packing, secrets, shingle_join, toxicity
+from knowhow.llm import bpe, exact_dedup, packing, secrets, shingle_join, toxicity
 from knowhow.session import new_work_dir
 
 #: Documents that are toxic with this probability or more are rejected.
@@ -41,8 +41,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The training batch of every document."""
-    return packing.pack(docs, packing.token_estimate(F.col("text")))
+    """The training batch of every document, by its byte-level BPE tokens."""
+    return packing.pack(bpe.count_tokens(docs, bpe.read_definition()), F.col("n_tokens"))
 
 
 STAGES = [

@@ -3,20 +3,23 @@
 Each piece of text that the split pattern yields is merged with a segment tree
 over the ranks of its adjacent symbol pairs. The root names the leftmost pair
 of the lowest rank; a merge changes three leaves and their ancestors, so a piece
-of n symbols takes O(n log n) steps however long it is.
+of n symbols takes O(n log n) steps however long it is. Short pieces, which most
+are, do without the tree.
 """
 
 from __future__ import annotations
 
 import hashlib
 import json
+import os
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import types as T
 
 #: The pieces of the byte-level scheme: runs of letters, digits or other symbols, each with
 #: one leading space at most, English contractions, and white space.
@@ -30,6 +33,8 @@ L, N, S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-
 LATIN_PIECES = re.compile(
     f" ?[{L}]++|'(?:s|t|re|ve|m|ll|d)| ?[{N}]++| ?[^{S}{L}{N}]++|[{S}]+(?![^{S}])|[{S}]+"
 )
+#: Pieces of at most so many bytes are merged by searching all their pairs, which is faster than a tree for them.
+SHORT_PIECE = 64
 #: Pieces whose ids a task remembers before it starts afresh.
 REMEMBERED_PIECES = 400_000
 
@@ -65,6 +70,19 @@ class PairTree:
             nodes[at] = key
 
 
+class PieceCounts(dict[str, int]):
+    """Token counts by piece; a piece that is not there is merged, and remembered if it is short."""
+
+    def __init__(self, merge: Callable[[bytes], list[int]]) -> None:
+        self.merge = merge
+
+    def __missing__(self, piece: str) -> int:
+        n = len(self.merge(piece.encode()))
+        if len(piece) < 40:
+            self[piece] = n
+        return n
+
+
 class ByteBPE:
     """A byte-level BPE vocabulary read from the JSON text of a tokenizer file."""
 
@@ -78,12 +96,17 @@ class ByteBPE:
         for rank, pair in enumerate(parts["model"]["merges"]):
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges.setdefault(vocabulary[left] << 32 | vocabulary[right], rank << 32 | vocabulary[left + right])
+        #: The same for the pairs of two single bytes (``left << 8 | right``); the greatest value stands for no merge.
+        self.byte_merges = [
+            self.merges.get(a << 32 | b, len(self.merges) << 32) for a in self.first_ids for b in self.first_ids
+        ]
         self.token_bytes = {i: bytes(to_byte[ord(c)] for c in t) for t, i in vocabulary.items() if all(ord(c) in to_byte for c in t)}
         self.special = {t["content"]: t["id"] for t in parts.get("added_tokens") or []}
         self.token_bytes |= {i: t.encode() for t, i in self.special.items()}
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.split_special = regex.compile(f"({'|'.join(names)})").split if names else None
         self.known: dict[str, bytes] = {}
+        self.known_counts = PieceCounts(self.merge)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -93,6 +116,18 @@ class ByteBPE:
             return ids
         found = self.merges.get
         unmergeable = len(self.merges) << 32
+        if n <= SHORT_PIECE:
+            of_bytes = self.byte_merges
+            pairs = [of_bytes[a << 8 | b] for a, b in zip(piece, piece[1:])]
+            while pairs and (least := min(pairs)) < unmergeable:
+                at = pairs.index(least)
+                ids[at] = new = least & 0xFFFFFFFF
+                del ids[at + 1], pairs[at]
+                if at:
+                    pairs[at - 1] = found(ids[at - 1] << 32 | new, unmergeable)
+                if at < len(pairs):
+                    pairs[at] = found(new << 32 | ids[at + 1], unmergeable)
+            return ids
         none = unmergeable * n
         tree = PairTree(
             [found(a << 32 | b, unmergeable) * n + i for i, (a, b) in enumerate(zip(ids, ids[1:]))], none
@@ -116,16 +151,19 @@ class ByteBPE:
                 put(previous, found(ids[previous] << 32 | new, unmergeable) * n + previous)
         return [i for i in ids if i >= 0]
 
-    def _packed(self, text: str) -> bytes:
+    @staticmethod
+    def _pieces(text: str) -> list[str]:
         try:
             text.encode("latin-1")
-            pieces = LATIN_PIECES.findall(text)
+            return LATIN_PIECES.findall(text)
         except UnicodeEncodeError:
-            pieces = PIECES.findall(text)
+            return PIECES.findall(text)
+
+    def _packed(self, text: str) -> bytes:
         known, out = self.known, []
         if len(known) > REMEMBERED_PIECES:
             known.clear()
-        for piece in pieces:
+        for piece in self._pieces(text):
             if (ids := known.get(piece)) is None:
                 ids = array("I", self.merge(piece.encode())).tobytes()
                 if len(piece) < 40:
@@ -133,15 +171,27 @@ class ByteBPE:
             out.append(ids)
         return b"".join(out)
 
+    def _counted(self, text: str) -> int:
+        if len(self.known_counts) > REMEMBERED_PIECES:
+            self.known_counts.clear()
+        return sum(map(self.known_counts.__getitem__, self._pieces(text)))
+
+    def _parts(self, text: str) -> list[str]:
+        """``text`` cut at its special tokens, which stand at the odd places."""
+        if self.split_special is None or not any(s in text for s in self.special):
+            return [text]
+        return self.split_special(text)
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as little-endian unsigned 32-bit integers; special tokens in it count as such."""
-        if self.split_special is None or not any(s in text for s in self.special):
-            return self._packed(text)
-        parts = self.split_special(text)
         return b"".join(
-            self.special[p].to_bytes(4, "little") if i % 2 else self._packed(p) for i, p in enumerate(parts)
+            self.special[p].to_bytes(4, "little") if i % 2 else self._packed(p) for i, p in enumerate(self._parts(text))
         )
 
+    def count(self, text: str) -> int:
+        """How many ids :meth:`encode` gives for ``text``."""
+        return sum(1 if i % 2 else self._counted(p) for i, p in enumerate(self._parts(text)))
+
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` spell; bytes that are no UTF-8 become U+FFFD."""
         return b"".join(map(self.token_bytes.__getitem__, ids)).decode("utf-8", "replace")
@@ -182,3 +232,26 @@ def encode_documents(documents: DataFrame, definition: str, keep_ids: bool = Tru
     return documents.select(documents["doc_id"].cast("long"), "text").mapInArrow(
         encode, columns + ", ids array<int>" * keep_ids
     )
+
+
+def count_tokens(documents: DataFrame, definition: str) -> DataFrame:
+    """``doc_id, n_tokens`` of every row: the tokens that :func:`encode_documents` finds, without making the ids.
+
+    A null text counts as empty; a null or repeated ``doc_id`` is passed on.
+    """
+    shared = documents.sparkSession.sparkContext.broadcast(definition)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bpe = ByteBPE(shared.value)
+        for batch in batches:
+            counts = [bpe.count(text.as_py() or "") for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(counts, pa.int64())], ["doc_id", "n_tokens"])
+
+    own = documents.select("doc_id", "text")
+    return own.mapInArrow(count, T.StructType([own.schema["doc_id"], T.StructField("n_tokens", T.LongType())]))
+
+
+def read_definition(folder: str | None = None) -> str:
+    """The JSON text of ``byte_bpe_50k.json`` in ``folder``, by default the environment variable TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+        return f.read()

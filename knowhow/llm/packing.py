@@ -14,6 +14,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knowhow.llm.common import stored
+
 BUCKETS = 16
 #: Padded tokens of a batch, at most; a longer document is a batch of its own.
 BATCH_TOKENS = 65_536
@@ -23,11 +25,6 @@ GROUP_DOCUMENTS = 4_096
 EXACT_LENGTHS = 1_024
 
 
-def token_estimate(text: Column) -> Column:
-    """Runs of letters, of digits and of other symbols: what a subword tokenizer starts from. Null counts as 0."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"\p{L}+|\p{N}+|[^\s\p{L}\p{N}]+")), F.lit(0)).cast("long")
-
-
 def _bin(length: Column) -> Column:
     """Width of a length's histogram bin and its number: some 128 bins for each doubling of the length."""
     width = F.pow(F.lit(2.0), F.greatest(F.floor(F.log2(F.greatest(length, F.lit(1)))) - 7, F.lit(0)))
@@ -72,9 +69,10 @@ def pack(
     names its batch: bucket, group and number. Documents are dealt to groups by a
     hash, so no task holds a whole bucket; only a group's last batch can be
     partly filled. Repeated rows are packed as often as they come. A table
-    without rows gives none.
+    without rows gives none. The lengths are stored once found, as both the
+    histogram and the batches need them.
     """
-    sized = documents.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens"))
+    sized = stored(documents.select("doc_id", F.coalesce(length, F.lit(0)).cast("long").alias("n_tokens")))
     histogram = (
         sized.groupBy(_bin(F.col("n_tokens")).alias("bin"))
         .agg(F.max("n_tokens").alias("length"), F.count("*").alias("n"))

@@ -6,7 +6,6 @@ and returns one row per document.
 
 from __future__ import annotations
 
-import os
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -34,8 +33,7 @@ def byte_pair_encoding(spark: SparkSession, location: str, tokenizers: str | Non
     ``tokenizers`` is the folder of ``byte_bpe_50k.json``; it defaults to the
     environment variable TOKENIZER_DIR.
     """
-    with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
-        return bpe.encode_documents(_table(spark, location, "documents"), f.read(), keep_ids=False)
+    return bpe.encode_documents(_table(spark, location, "documents"), bpe.read_definition(tokenizers), keep_ids=False)
 
 
 def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
@@ -74,9 +72,10 @@ def shards(spark: SparkSession, location: str) -> DataFrame:
     return placed.select("doc_id", "slot", "shard")
 
 
-def packed_batches(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's length bucket and training batch."""
-    return packing.pack(_table(spark, location, "documents"), packing.token_estimate(F.col("text")))
+def packed_batches(spark: SparkSession, location: str, tokenizers: str | None = None) -> DataFrame:
+    """Every document's tokens, length bucket and training batch; ``tokenizers`` as for :func:`byte_pair_encoding`."""
+    counted = bpe.count_tokens(_table(spark, location, "documents"), bpe.read_definition(tokenizers))
+    return packing.pack(counted, F.col("n_tokens"))
 
 
 def line_rules_verdicts(spark: SparkSession, location: str) -> DataFrame:

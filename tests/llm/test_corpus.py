@@ -57,7 +57,7 @@ def test_odd_rows_pass_every_operator(spark, odd):
         assert toxicity.score_toxicity(df, toxicity.train_toxicity(df, no_labels)).where("score = 0").count() == n
         assert language.identify_language(df, language.learn_profiles(df)).count() == n
         assert sharding.assign_shards(df, "doc_id", ["a", "b"], ["text"]).count() == n
-        assert packing.pack(df, packing.token_estimate(F.col("text"))).count() == n
+        assert packing.pack(bpe.count_tokens(df, open(path).read()), F.col("n_tokens")).count() == n
         assert line_rules.apply_rules(df).count() == n
         once = df.select("doc_id", "text").distinct().count()
         assert secrets.find_secrets(df).count() == exact_dedup.mark_duplicates(df).count() == once
@@ -144,6 +144,24 @@ def test_bucket_bounds_have_the_least_padding():
         assert padded(packing.bucket_bounds(lengths, counts, k)) == best
 
 
+def test_batches_hold_their_budget_of_true_tokens(spark, tiny_dir):
+    docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
+    own = bpe.ByteBPE(bpe.read_definition())
+    true = {r.doc_id: len(own.encode(r.text or "")) // 4 for r in docs.collect()}
+    rows, batches = queries.packed_batches(spark, tiny_dir).collect(), {}
+    for r in rows:
+        batches.setdefault(r.batch, []).append(r)
+    assert {r.doc_id: r.n_tokens for r in rows} == true
+    assert all(r.n_tokens <= r.padded_tokens for r in rows)
+    assert all(len(b) == 1 or sum(r.padded_tokens for r in b) <= packing.BATCH_TOKENS for b in batches.values())
+
+
+def test_counts_equal_the_encoded_length():
+    own = bpe.ByteBPE(bpe.read_definition())
+    for text in ["", "a<|endoftext|>b c", "né 😀 中文", "unbroken" * 500, "twice new twice new", "Straßenbahn, l'été"]:
+        assert own.count(text) == len(own.encode(text)) // 4
+
+
 def test_held_out_scores(spark, small_dir):
     labels, docs = spark.read.parquet(f"{small_dir}/labels.parquet"), spark.read.parquet(f"{small_dir}/documents.parquet")
     good = queries.quality_scores(spark, small_dir).join(labels, "doc_id").where("held_out")
