@@ -14,7 +14,8 @@ from knowhow.llm.common import SPACE, WORD, let
 
 #: A line is boilerplate if it stands in more different documents of its host than this.
 LINE_DOCUMENTS = 100
-#: A document is depleted if boilerplate lines hold more than this share of its word characters.
+#: A document is depleted if boilerplate lines hold more than this share of its word characters,
+#: or if fewer words than MIN_WORDS are left without them.
 DEPLETED_SHARE = 0.8
 #: Rules on a text alone: fewest words, and most words in repeated windows for each hundred.
 MIN_WORDS = 10
@@ -64,59 +65,82 @@ def text_measures(text: Column) -> list[Column]:
     ]
 
 
-def _lines(documents: DataFrame, host: str) -> DataFrame:
-    """One row per line with a word: ``host, line`` (hash of the normalised line), ``size`` (its word characters)."""
-    text = F.coalesce("text", F.lit(""))
-    key = [F.col("doc_id"), F.xxhash64(text).alias("text_hash"), F.coalesce(host, F.lit("")).alias("host")]
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    normal = F.lower(F.regexp_replace(F.col("own"), SPACE + "+", ""))
-    return documents.select(*key, F.explode(lines).alias("own")).select(
-        "doc_id", "text_hash", "host", F.xxhash64(normal).alias("line"), F.char_length(normal).alias("size")
-    )
+def _host(host: str) -> Column:
+    return F.coalesce(host, F.lit("")).alias("host")
 
 
-def depleted_documents(
-    documents: DataFrame, host: str = "source", limit: int = LINE_DOCUMENTS, share: float = DEPLETED_SHARE
-) -> DataFrame:
-    """``doc_id, text_hash, removed_chars`` of documents that lose more than ``share`` of their words.
+def _text_hash() -> Column:
+    return F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_hash")
 
-    Lines are compared without case and white space. A line's documents are
-    counted by their text, so that copies of a whole document count once.
-    """
-    lines = _lines(documents, host)
+
+def _shared_lines(documents: DataFrame, host: str, limit: int) -> DataFrame:
+    """``id, text_hash, host, places``: where the lines stand that more than ``limit`` texts of the host hold, rising from 0."""
+    lines = (
+        documents.select(F.col("doc_id").alias("id"), _text_hash(), _host(host), F.posexplode(F.split("text", "\n")).alias("place", "own"))
+        .where(F.col("own").rlike(WORD))
+        .select("id", "text_hash", "host", "place", F.xxhash64(F.lower(F.regexp_replace("own", SPACE + "+", ""))).alias("line"))
+    )
     common = (
         lines.groupBy("host", "line", "text_hash").agg(F.lit(1).alias("one"))
         .groupBy("host", "line").agg(F.count("*").alias("n"))
         .where(F.col("n") > limit)
-        .select("host", "line", F.lit(True).alias("common"))
+        .select("host", "line")
     )
-    removed = F.sum(F.when(F.col("common"), F.col("size")).otherwise(0))
-    return (
-        lines.join(common, ["host", "line"], "left")
-        .groupBy("doc_id", "text_hash")
-        .agg(removed.alias("removed_chars"), F.sum("size").alias("chars"))
-        .where(F.col("removed_chars") > share * F.col("chars"))
-        .drop("chars")
+    return lines.join(common, ["host", "line"]).groupBy("id", "text_hash", "host").agg(
+        F.sort_array(F.collect_set("place")).alias("places")
+    )
+
+
+def _without(text: Column, places: Column) -> Column:
+    """``text`` without the lines at the given rising places; the others keep their order."""
+
+    def between(lines: Column, gone: Column) -> Column:
+        def stretch(i: Column) -> Column:
+            after = F.coalesce(F.get(gone, i - 1), F.lit(-1))
+            return F.slice(lines, after + 2, F.coalesce(F.get(gone, i), F.size(lines)) - after - 1)
+
+        return F.array_join(F.flatten(F.transform(F.sequence(F.lit(0), F.size(gone)), stretch)), "\n")
+
+    return let(F.split(text, "\n"), lambda lines: between(lines, places))
+
+
+def drop_shared_lines(documents: DataFrame, host: str = "source", limit: int = LINE_DOCUMENTS) -> DataFrame:
+    """Every row with ``own_text``, its text without the lines its host's documents share, and their number ``n_shared_lines``.
+
+    Lines are compared without case and white space. A line's documents are
+    counted by their text, so that copies of a whole document count once.
+    """
+    shared = _shared_lines(documents, host, limit).select(
+        "id", F.col("text_hash").alias("hash"), F.col("host").alias("at"), "places"
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("id")) & (_text_hash() == F.col("hash")) & (_host(host) == F.col("at"))
+    return documents.join(shared, same, "left").select(
+        *[documents[c] for c in documents.columns],
+        F.when(F.col("places").isNull(), F.col("text")).otherwise(_without(F.col("text"), F.col("places"))).alias("own_text"),
+        F.coalesce(F.size("places"), F.lit(0)).cast("long").alias("n_shared_lines"),
     )
 
 
 def apply_rules(
     documents: DataFrame, host: str = "source", limit: int = LINE_DOCUMENTS, share: float = DEPLETED_SHARE
 ) -> DataFrame:
-    """Measures and verdict of every row: ``doc_id``, :func:`text_measures`, ``base_failed, kept``.
+    """Measures and verdict of every row: ``doc_id``, :func:`text_measures`, ``base_failed, kept, n_shared_lines, own_text``.
 
-    A null text has no words and fails. Documents without a host count as those
-    of one host. Repeated rows give as many rows with the same verdict.
+    The measures and ``base_failed`` are those of the whole text; a document is
+    kept if also what is left without shared lines, ``own_text``, is not
+    depleted. A null text has no words and fails. Documents without a host
+    count as those of one host. Repeated rows give as many rows with the same
+    verdict.
     """
-    text = F.coalesce("text", F.lit(""))
-    measured = documents.select("doc_id", F.xxhash64(text).alias("text_hash"), *text_measures(text))
+    own = drop_shared_lines(documents.select("doc_id", "text", F.col(host).alias("host")), "host", limit)
+    measured = own.select("doc_id", "own_text", "n_shared_lines", *text_measures(F.coalesce("text", F.lit(""))))
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    depleted = depleted_documents(documents, host, limit, share).select(
-        F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), F.lit(True).alias("depleted")
+    own_chars = F.char_length("own_text") - F.regexp_count("own_text", F.lit(SPACE))
+    too_little = (F.regexp_count("own_text", F.lit(WORD)) < MIN_WORDS) | (
+        F.col("word_chars") - own_chars > share * F.col("word_chars")
     )
-    return measured.join(
-        depleted, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left"
-    ).select(
+    depleted = F.when(F.col("n_shared_lines") > 0, too_little).otherwise(False)
+    return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-        failed.alias("base_failed"), (~failed & F.col("depleted").isNull()).alias("kept"),
+        failed.alias("base_failed"), (~failed & ~depleted).alias("kept"), "n_shared_lines", "own_text",
     )

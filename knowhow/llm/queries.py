@@ -79,7 +79,7 @@ def packed_batches(spark: SparkSession, location: str, tokenizers: str | None =
 
 
 def line_rules_verdicts(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's quality measures and whether it is kept; ``source`` is its host."""
+    """Every document's quality measures, whether it is kept, and its text without shared lines; ``source`` is its host."""
     return line_rules.apply_rules(_table(spark, location, "documents"))
 
 

@@ -118,6 +118,20 @@ def test_shared_lines_deplete_documents(spark):
     assert kept == {0, 30}
 
 
+def test_shared_lines_are_taken_out_and_the_rest_is_judged(spark):
+    menu, notice = "Home  News Contact", "All rights are reserved by this host"
+    own = [" ".join(f"own{i}x{k}" for k in range(12)) for i in range(9)]
+    texts = [f"{menu}\n{o}\n\n{notice.upper()}\nlast {i}\n" for i, o in enumerate(own)]
+    texts += [f"{notice}\nonly five words of mine\n{menu}", "\n".join(own[0].split())]
+    # A row that comes twice, and the same row at a host that shares no lines.
+    extra = [(0, texts[0], "en", "host", None), (0, texts[0], "en", "other", None), (None, texts[1], "en", "host", None)]
+    rows = line_rules.apply_rules(documents(spark, texts, extra), limit=5).collect()
+    found = sorted((-1 if r.doc_id is None else r.doc_id, r.own_text, r.n_shared_lines, r.kept) for r in rows)
+    left = [(i, f"{o}\n\nlast {i}\n", 2, True) for i, o in enumerate(own)]
+    left += [(9, "only five words of mine", 2, False), (10, texts[10], 0, True)]
+    assert found == sorted([*left, left[0], (0, texts[0], 0, True), (-1, left[1][1], 2, True)])
+
+
 def test_weak_parts_count_only_beside_others(spark):
     alone, together = "user=bob and more", "user=bob password=abcdef1"
     found = {r.doc_id: r.s for r in secrets.find_secrets(documents(spark, [alone, together])).select("doc_id", secrets.describe(F.col("spans")).alias("s")).collect()}
