@@ -107,12 +107,9 @@ def _local_pagerank(
     ).applyInPandas(solve, out_schema)
 
 
-def _distributed_pagerank(
-    edges: DataFrame, keys: list[str], params: PageRankParams, iterations: int | None
-) -> DataFrame:
-    """PageRank as repeated joins and sums over all executors, for graphs of any size."""
+def _spread_graph(edges: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Edges ``*keys, node, tar, p`` (share of the node's weight) and nodes ``*keys, node, dangling, n``."""
     n_part = _partitions(edges)
-    d = params.damping
     e = edges.groupBy(*keys, "src", "tar").agg(F.sum("weight").cast("double").alias("w"))
     out = e.groupBy(*keys, "src").agg(F.sum("w").alias("out_w"))
     e = (
@@ -129,35 +126,41 @@ def _distributed_pagerank(
         .select(*keys, "node", F.coalesce("dangling", F.lit(True)).alias("dangling"))
     )
     sizes = nodes.groupBy(*keys).agg(F.count(F.lit(1)).cast("double").alias("n"))
-    state = _stable(
-        nodes.join(sizes, keys)
-        .select(*keys, "node", "dangling", "n", (F.lit(1.0) / F.col("n")).alias("x"))
-        .repartition(n_part, *keys, "node")
-    )
+    return e, nodes.join(sizes, keys).select(*keys, "node", "dangling", "n")
 
-    def step(s: DataFrame, edges_now: DataFrame) -> DataFrame:
-        contrib = (
-            edges_now.join(s.select(*keys, "node", "x"), [*keys, "node"])
-            .groupBy(*keys, F.col("tar").alias("node"))
-            .agg(F.sum(F.col("x") * F.col("p")).alias("s"))
-        )
-        dangling = s.where("dangling").groupBy(*keys).agg(F.sum("x").alias("dm"))
-        return (
-            s.select(*keys, "node", "dangling", "n", F.col("x").alias("x_prev"))
-            .join(contrib, [*keys, "node"], "left")
-            .join(dangling, keys, "left")
-            .select(
-                *keys,
-                "node",
-                "dangling",
-                "n",
-                "x_prev",
-                (
-                    F.lit(d) * (F.coalesce("s", F.lit(0.0)) + F.coalesce("dm", F.lit(0.0)) / F.col("n"))
-                    + F.lit(1.0 - d) / F.col("n")
-                ).alias("x"),
-            )
+
+def _step(s: DataFrame, edges_now: DataFrame, keys: list[str], damping: float) -> DataFrame:
+    """The vector ``x`` after one more step, beside the one before it (``x_prev``)."""
+    contrib = (
+        edges_now.join(s.select(*keys, "node", "x"), [*keys, "node"])
+        .groupBy(*keys, F.col("tar").alias("node"))
+        .agg(F.sum(F.col("x") * F.col("p")).alias("s"))
+    )
+    dangling = s.where("dangling").groupBy(*keys).agg(F.sum("x").alias("dm"))
+    return (
+        s.select(*keys, "node", "dangling", "n", F.col("x").alias("x_prev"))
+        .join(contrib, [*keys, "node"], "left")
+        .join(dangling, keys, "left")
+        .select(
+            *keys,
+            "node",
+            "dangling",
+            "n",
+            "x_prev",
+            (
+                F.lit(damping) * (F.coalesce("s", F.lit(0.0)) + F.coalesce("dm", F.lit(0.0)) / F.col("n"))
+                + F.lit(1.0 - damping) / F.col("n")
+            ).alias("x"),
         )
+    )
+
+
+def _distributed_pagerank(
+    edges: DataFrame, keys: list[str], params: PageRankParams, iterations: int | None
+) -> DataFrame:
+    """PageRank as repeated joins and sums over all executors, for graphs of any size."""
+    e, nodes = _spread_graph(edges, keys)
+    state = _stable(nodes.withColumn("x", F.lit(1.0) / F.col("n")).repartition(_partitions(edges), *keys, "node"))
 
     done: list[DataFrame] = []
     total = iterations if iterations is not None else params.max_iterations
@@ -171,7 +174,7 @@ def _distributed_pagerank(
         # each reference. Checkpointing each step's vector keeps the plan of
         # the next step small and bounds what a lost executor recomputes.
         for _ in range(chunk):
-            s = _stable(step(s.drop("x_prev") if "x_prev" in s.columns else s, active_edges))
+            s = _stable(_step(s, active_edges, keys, params.damping))
         ran += chunk
         if iterations is not None or ran >= total:
             state = s
@@ -319,6 +322,46 @@ SEQUENTIAL_SCHEMA = T.StructType(
 )
 
 
+def _warm_distributed_pagerank(
+    edges: DataFrame, held: DataFrame, damping: float, tolerance: float, max_iterations: int
+) -> DataFrame:
+    """:func:`warm_power_iteration` of one week's graphs, all tags together, as joins and sums over all executors.
+
+    ``held`` (``tag, src, weight``) is the vector to start from, and the one
+    that a tag keeps if it does not converge. Returns the columns of
+    ``SEQUENTIAL_SCHEMA``.
+    """
+    keys = ["tag"]
+    edges, nodes = _spread_graph(edges, keys)
+    start = nodes.join(held.select("tag", F.col("src").alias("node"), "weight"), ["tag", "node"], "left").withColumn(
+        "x", F.coalesce("weight", F.lit(1.0) / F.col("n"))
+    )
+    total = start.groupBy("tag").agg(F.sum("x").alias("total"))
+    state = _stable(start.join(total, "tag").select("tag", "node", "dangling", "n", (F.col("x") / F.col("total")).alias("x")))
+    sizes = state.select("tag", F.col("n").cast("long").alias("n_nodes")).distinct()
+    done: list[DataFrame] = []
+    for _ in range(max_iterations):
+        moved = _stable(_step(state, edges, keys, damping))
+        error = moved.groupBy("tag").agg(F.sum(F.abs(F.col("x") - F.col("x_prev"))).alias("error"), F.max("n").alias("n"))
+        settled = [r["tag"] for r in error.where(F.col("error") < F.col("n") * tolerance).select("tag").collect()]
+        state = moved
+        if settled:
+            done.append(moved.where(F.col("tag").isin(settled)))
+            state, edges = (df.where(~F.col("tag").isin(settled)) for df in (moved, edges))
+            if state.isEmpty():
+                break
+    kept = held.join(state.select("tag").distinct(), "tag", "left_semi").join(sizes, "tag")
+    out = kept.select("tag", F.col("src").alias("user_id"), F.col("weight").alias("pagerank"), "n_nodes", F.lit(False).alias("converged"))
+    for part in done:
+        out = out.unionByName(
+            part.select(
+                "tag", F.col("node").alias("user_id"), F.col("x").alias("pagerank"),
+                F.col("n").cast("long").alias("n_nodes"), F.lit(True).alias("converged"),
+            )
+        )
+    return out
+
+
 def sequential_pagerank_timeline(
     cumulative: DataFrame,
     params: Params,
@@ -331,9 +374,10 @@ def sequential_pagerank_timeline(
     nodes at ``1/N``). A week that does not converge within
     ``max_iterations`` keeps the previous vector, so its new nodes have no
     value. Tags are independent. Weeks are chained in order and each week's
-    graphs are solved in parallel, one tag graph per task (the graphs are
-    checked against ``max_local_edges``). Returns ``(tag, week, user_id,
-    pagerank, n_nodes, converged)``: the vector held after each week.
+    graphs are solved in parallel: graphs with at most ``max_local_edges``
+    edges in one task each, larger ones together as distributed joins. Returns
+    ``(tag, week, user_id, pagerank, n_nodes, converged)``: the vector held
+    after each week.
     """
     spark = cumulative.sparkSession
     damping = params.pagerank.damping
@@ -362,19 +406,26 @@ def sequential_pagerank_timeline(
             {"tag": tag, "user_id": nodes, "pagerank": x, "n_nodes": np.full(len(nodes), n, dtype=np.int64), "converged": ok}
         )
 
-    sizes = cumulative.groupBy("tag", "week").agg(F.count(F.lit(1)).alias("n_edges"))
-    if not sizes.where(F.col("n_edges") > bound).isEmpty():
-        raise ValueError("a weekly graph exceeds max_local_edges; use pagerank_timeline for graphs of that size")
-    edges = cumulative.select("tag", "week", "src", "tar", F.col("weight").cast("double").alias("weight"))
+    # Stored first, so that no week's plan repeats how the edges were made.
+    edges = _stable(cumulative.select("tag", "week", "src", "tar", F.col("weight").cast("double").alias("weight")))
+    sizes = edges.groupBy("tag", "week").agg(F.count(F.lit(1)).alias("n_edges"))
+    large: dict[int, list[str]] = {}
+    for r in sizes.where(F.col("n_edges") > bound).select("tag", "week").collect():
+        large.setdefault(r["week"], []).append(r["tag"])
     held = spark.createDataFrame([], "tag string, src long, weight double")
     weeks = []
     for w in range(params.n_weeks):
-        rows = (
-            edges.where(F.col("week") == w)
-            .select("tag", "src", "tar", "weight", F.lit(1).alias("kind"))
-            .unionByName(held.select("tag", "src", F.lit(None).cast("long").alias("tar"), "weight", F.lit(0).alias("kind")))
+        now = edges.where(F.col("week") == w).select("tag", "src", "tar", "weight")
+        rows = now.withColumn("kind", F.lit(1)).unionByName(
+            held.select("tag", "src", F.lit(None).cast("long").alias("tar"), "weight", F.lit(0).alias("kind"))
         )
-        snap = _stable(rows.groupBy("tag").applyInPandas(solve, SEQUENTIAL_SCHEMA))
+        if w in large:
+            is_large = F.col("tag").isin(large[w])
+            spread = _warm_distributed_pagerank(now.where(is_large), held.where(is_large), damping, tolerance, max_iterations)
+            local = rows.where(~is_large).groupBy("tag").applyInPandas(solve, SEQUENTIAL_SCHEMA)
+            snap = _stable(local.unionByName(spread))
+        else:
+            snap = _stable(rows.groupBy("tag").applyInPandas(solve, SEQUENTIAL_SCHEMA))
         weeks.append(snap.withColumn("week", F.lit(w)))
         held = snap.select("tag", F.col("user_id").alias("src"), F.col("pagerank").alias("weight"))
     out = weeks[0]

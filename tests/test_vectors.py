@@ -386,6 +386,22 @@ def test_sequential_pagerank_warm_start_and_fallback(spark):
     assert gr.sequential_pagerank_timeline(cum, p, max_iterations=1).count() == 0
 
 
+def test_sequential_pagerank_of_large_graphs_equals_small_ones(spark):
+    rows = [("t", w, 2, 1, 1) for w in range(3)] + [("t", w, 3, 1, 3) for w in (1, 2)] + [("t", 2, 3, 2, 1), ("u", 1, 5, 6, 2), ("u", 2, 5, 6, 2)]
+    cum = spark.createDataFrame(rows, "tag string, week int, src long, tar long, weight long")
+    p = PARAMS.with_(as_of=date(2010, 1, 15))
+
+    def held(bound):
+        bounded = p.with_(pagerank=PageRankParams(max_local_edges=bound))
+        found = gr.sequential_pagerank_timeline(cum, bounded, tolerance=1e-3, max_iterations=8).collect()
+        return {(r.tag, r.week, r.user_id, r.n_nodes, r.converged): r.pagerank for r in found}
+
+    # In 8 steps the second week does not converge; with a bound of 1 edge it is the first that counts as large.
+    small, large = held(2_000_000), held(1)
+    assert ("t", 1, 1, 3, False) in small and ("t", 2, 1, 3, True) in small
+    assert large == pytest.approx(small, rel=1e-9)
+
+
 def test_cumulative_edges_week_bounds(spark, small_dir):
     from knowhow.plans.stages import Stages
 
