@@ -149,7 +149,7 @@ def _one_of_each_set(sets: DataFrame) -> DataFrame:
     return least.select("node", "short", "size", "d.*")
 
 
-def _texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
+def texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """``text`` of the ``chosen`` documents (columns _id and _hash), with the other columns of ``chosen``."""
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
     return _only(documents, chosen).join(chosen, same)
@@ -174,7 +174,7 @@ def _rare_shingle_keys(documents: DataFrame, sets: DataFrame, width: int, simila
     )
     possible = _one_of_each_set(sets).join(own, "short", "left").where(F.coalesce("own", F.lit(0)) <= lacking)
     possible = stored(possible.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")))
-    texts = _texts_of(documents, possible).select("doc_id", "text_hash", "text")
+    texts = texts_of(documents, possible).select("doc_id", "text_hash", "text")
     grams = stored(_signatures(texts, width, _all_shingles).select("short", "size", F.explode("keys").alias("gram")))
     counts = grams.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1")
     # Repeated rows of a document give its shingles again, hence a set.
@@ -277,7 +277,7 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, similarity:
             sets = [shingles(t.as_py(), width, known).tobytes() for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(sets, pa.binary())], [*batch.schema.names[1:], "grams"])
 
-    members = _texts_of(keyed, chosen).select("text", "node", "family", "block", "blocks")
+    members = texts_of(keyed, chosen).select("text", "node", "family", "block", "blocks")
     members = members.mapInArrow(rows, "node binary, family long, block long, blocks long, grams binary").withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     )
