@@ -39,6 +39,8 @@ RECALL = 0.9999
 PLACES = 128
 #: Branches of a node in which a pair of the least similarity stays together, on average at least.
 KEPT_BRANCHES = 1.6
+#: Levels that documents go down before they are counted: few unlike ones share two values, many share one.
+FIRST_LEVELS = 2
 #: Documents of a node that are compared pair by pair, at most.
 SMALL_NODE = 32
 #: Share of different places up to which a document stops at the one that its large node is compared with.
@@ -123,17 +125,19 @@ def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _below(documents: DataFrame, branches: int, trees: int = 0) -> DataFrame:
-    """``path, short``: the nodes to which documents (short, signature, path) go on; roots of ``trees`` if given."""
+    """``path, short``: the nodes to which documents (short, signature, path) go on; from the roots of ``trees``, if given."""
 
     def go(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not len(batch):
                 continue
             signatures, short = _matrix(batch.column("signature"), np.uint32), batch.column("short").to_numpy()
-            starts = [np.full(len(short), t, np.uint64) for t in range(1, trees + 1)] or [batch.column("path").to_numpy().view(np.uint64)]
+            starts = [mix(np.full(len(short), t, np.uint64)) for t in range(1, trees + 1)] or [batch.column("path").to_numpy().view(np.uint64)]
             for paths in starts:
-                below = branch(mix(paths) if trees else paths, signatures, branches)
-                yield pa.RecordBatch.from_arrays([pa.array(below.ravel().view(np.int64)), pa.array(np.repeat(short, branches))], ["path", "short"])
+                row = np.arange(len(short))
+                for _ in range(FIRST_LEVELS if trees else 1):
+                    paths, row = branch(paths, signatures[row], branches).ravel(), np.repeat(row, branches)
+                yield pa.RecordBatch.from_arrays([pa.array(paths.view(np.int64)), pa.array(short[row])], ["path", "short"])
 
     return documents.mapInArrow(go, "path long, short long")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,3 +56,26 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, limit:
     return documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(
         F.broadcast(chosen), "doc_id"
     )
+
+
+#: Bits of a filter of hashes, 4 MB however many hashes it holds.
+FILTER_BITS = 1 << 25
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """Bits that :func:`may_hold` reads: those of the hashes (long) in the first column of ``hashes`` are set."""
+    slot = hashes[hashes.columns[0]].bitwiseAND(F.lit(FILTER_BITS - 1))
+    pages = (
+        hashes.groupBy(F.shiftright(slot, 15).alias("page"))
+        .agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32_767))).alias("bits")).collect()
+    )
+    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for page in pages:
+        bits[page["page"]] = np.frombuffer(page["bits"], np.uint8)
+    return bits.ravel()
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """For each hash (int64) whether it is among those of the filter; few others pass as well."""
+    at = hashes & (FILTER_BITS - 1)
+    return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1

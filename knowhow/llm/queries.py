@@ -11,7 +11,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from knowhow.llm import bpe, chosen_path, exact_dedup, language, line_rules, packing, quality, secrets, sharding, shingle_join, toxicity
+from knowhow.llm import bpe, chosen_path, collocations, exact_dedup, language, line_rules, packing, quality, secrets, sharding, shingle_join, toxicity
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -103,3 +103,8 @@ def near_copies(spark: SparkSession, location: str) -> DataFrame:
     """Every document's group of near copies: two-word shingles, four fifths of the union shared; the first one stays."""
     found = chosen_path.near_copies(_table(spark, location, "documents"), width=2)
     return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def phrases(spark: SparkSession, location: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(_table(spark, location, "documents"))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from knowhow.llm.common import stored
+from knowhow.llm.common import hash_filter, may_hold, stored
 from knowhow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -45,8 +45,6 @@ BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1_024
 REMEMBERED_WORDS = 500_000
 #: Sets of which a task remembers that it has given their keys.
 REMEMBERED_SETS = 200_000
-#: Bits of the filter that keeps documents without a family from being moved.
-FILTER_BITS = 1 << 25
 
 Words = dict[bytes, int]
 
@@ -192,20 +190,11 @@ def _families(entries: DataFrame) -> DataFrame:
 
 def _only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """``documents`` without most rows whose text_hash is not among ``chosen``; a filter of fixed size tells."""
-    slot = F.col("_hash").bitwiseAND(F.lit(FILTER_BITS - 1))
-    pages = (
-        chosen.groupBy(F.shiftright(slot, 15).alias("page"))
-        .agg(F.bitmap_construct_agg(slot.bitwiseAND(F.lit(32_767))).alias("bits")).collect()
-    )
-    bits = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
-    for page in pages:
-        bits[page["page"]] = np.frombuffer(page["bits"], np.uint8)
-    shared = documents.sparkSession.sparkContext.broadcast(bits.ravel())
+    shared = documents.sparkSession.sparkContext.broadcast(hash_filter(chosen.select("_hash")))
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            at = batch.column("text_hash").to_numpy() & (FILTER_BITS - 1)
-            yield batch.filter(pa.array((shared.value[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1))
+            yield batch.filter(pa.array(may_hold(shared.value, batch.column("text_hash").to_numpy())))
 
     return documents.mapInArrow(keep, documents.schema)
 
