@@ -27,7 +27,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from knowhow.llm.common import stored
+from knowhow.llm.common import only, stored
 from knowhow.llm.components import connected_components
 from knowhow.llm.shingle_join import Words, multiply, shingles, texts_of
 
@@ -42,7 +42,7 @@ KEPT_BRANCHES = 1.6
 #: Levels that documents go down before they are counted: few unlike ones share two values, many share one.
 FIRST_LEVELS = 2
 #: Documents of a node that are compared pair by pair, at most.
-SMALL_NODE = 32
+SMALL_NODE = 128
 #: Share of different places up to which a document stops at the one that its large node is compared with.
 NEAR = 0.25
 #: Shingles and documents whose full sets one task compares, about.
@@ -217,18 +217,19 @@ def _candidates(sets: DataFrame, similarity: Fraction, recall: float) -> DataFra
     """Links (a, b) between documents that meet in a tree; ``sets`` has short and signature."""
     # Places in which a pair of the least similarity differs, with four standard deviations.
     differing = float(1 - similarity) + 4 * sqrt(float(similarity * (1 - similarity)) / PLACES)
-    sketches = sets.mapInArrow(_sketched, "short long, sketch binary")
     branches = ceil(KEPT_BRANCHES / similarity)
     below = _below(sets, branches, trees_for(recall, float(similarity), branches))
     links = []
     while True:
         met = below.groupBy("path").agg(F.count("*").alias("n"), F.min("short").alias("pivot")).where("n > 1")
         members = stored(below.join(met, "path"))
+        sketches = sets.mapInArrow(_sketched, "short long, sketch binary")
         small = members.where(F.col("n") <= SMALL_NODE).select("path", "short")
         links.append(stored(_compare_small(small.join(sketches, "short").select("path", "short", "sketch"), differing)))
         large = members.where(F.col("n") > SMALL_NODE)
         if large.isEmpty():
             return reduce(DataFrame.unionByName, links)
+        sets = stored(only(sets, "short", large.select("short")))
         pivots = large.select("pivot").distinct().join(sets.select(F.col("short").alias("pivot"), F.col("signature").alias("pivot_signature")), "pivot")
         # Stored, so that adaptive execution can split a node with very many documents.
         signed = stored(large.select("path", "short", "pivot").join(sets, "short"))

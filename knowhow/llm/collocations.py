@@ -36,7 +36,7 @@ TOP = 2_000
 #: Bytes of text that a task splits into words at a time, about.
 CHUNK = 1 << 22
 #: Distinct words that a task remembers, and phrases that it counts, before it starts afresh.
-REMEMBERED_WORDS, COUNTED_PHRASES = 500_000, 4_000_000
+REMEMBERED_WORDS, COUNTED_PHRASES = 500_000, 1_000_000
 #: Phrases of one range of quotients, about.
 RANGE_PHRASES = 1 << 20
 

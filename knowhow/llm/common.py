@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -79,3 +80,14 @@ def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """For each hash (int64) whether it is among those of the filter; few others pass as well."""
     at = hashes & (FILTER_BITS - 1)
     return (bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
+
+
+def only(rows: DataFrame, column: str, hashes: DataFrame) -> DataFrame:
+    """``rows`` without most of those whose ``column`` (long) is not in the first column of ``hashes``, before a join."""
+    bits = rows.sparkSession.sparkContext.broadcast(hash_filter(hashes))
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_hold(bits.value, batch.column(column).to_numpy())))
+
+    return rows.mapInArrow(keep, rows.schema)

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from knowhow.llm.common import hash_filter, may_hold, stored
+from knowhow.llm.common import only, stored
 from knowhow.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -150,7 +150,7 @@ def _one_of_each_set(sets: DataFrame) -> DataFrame:
 def texts_of(documents: DataFrame, chosen: DataFrame) -> DataFrame:
     """``text`` of the ``chosen`` documents (columns _id and _hash), with the other columns of ``chosen``."""
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))
-    return _only(documents, chosen).join(chosen, same)
+    return only(documents, "text_hash", chosen.select("_hash")).join(chosen, same)
 
 
 def _equal_part_keys(sets: DataFrame) -> DataFrame:
@@ -188,17 +188,6 @@ def _families(entries: DataFrame) -> DataFrame:
     return connected_components(edges).select(F.col("node").alias("short"), F.col("root").alias("family"))
 
 
-def _only(documents: DataFrame, chosen: DataFrame) -> DataFrame:
-    """``documents`` without most rows whose text_hash is not among ``chosen``; a filter of fixed size tells."""
-    shared = documents.sparkSession.sparkContext.broadcast(hash_filter(chosen.select("_hash")))
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(pa.array(may_hold(shared.value, batch.column("text_hash").to_numpy())))
-
-    return documents.mapInArrow(keep, documents.schema)
-
-
 def multiply(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
     """For each pair of sets, whether they are similar: the product of their 0/1 rows against the bound."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
