@@ -44,7 +44,7 @@ FIRST_LEVELS = 2
 #: Documents of a node that are compared pair by pair, at most.
 SMALL_NODE = 128
 #: Share of different places up to which a document stops at the one that its large node is compared with.
-NEAR = 0.25
+NEAR = 0.4
 #: Shingles and documents whose full sets one task compares, about.
 BLOCK_SHINGLES, BLOCK_DOCUMENTS = 1_000_000, 1_024
 #: Sets of which a task remembers that it has signed them.

@@ -34,9 +34,9 @@ ABSORBED_PERCENT = 80
 #: Phrases returned for each language.
 TOP = 2_000
 #: Bytes of text that a task splits into words at a time, about.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 #: Distinct words that a task remembers, and phrases that it counts, before it starts afresh.
-REMEMBERED_WORDS, COUNTED_PHRASES = 500_000, 1_000_000
+REMEMBERED_WORDS, COUNTED_PHRASES = 200_000, 500_000
 #: Phrases of one range of quotients, about.
 RANGE_PHRASES = 1 << 20
 
@@ -61,16 +61,26 @@ class WordIds(dict[bytes, int]):
 
 def _pieces(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     r"""Languages with words of their texts in order; ``\n`` stands between pieces."""
-    texts: dict[str, list[bytes]] = {}
-    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
-        texts.setdefault(lang, []).append(text.as_buffer().to_pybytes().translate(_PLAIN))
-    for lang, own in texts.items():
-        joined, start = b"\n".join(own), 0
+    waiting: dict[str, list[bytes]] = {}
+    sizes: Counter[str] = Counter()
+
+    def split(lang: str) -> Iterator[tuple[str, list[bytes]]]:
+        joined, start = b"\n".join(waiting.pop(lang)), 0
+        sizes[lang] = 0
         while start < len(joined):
             end = joined.find(b"\n", start + CHUNK) + 1 or len(joined)
             yield lang, joined[start:end].replace(b"\n", b" \n ").split(b" ")
             start = end
 
+    for lang, text in zip(batch.column("lang").to_pylist(), batch.column("text")):
+        plain = text.as_buffer().to_pybytes().translate(_PLAIN)
+        waiting.setdefault(lang, []).append(plain)
+        sizes[lang] += len(plain)
+        if sizes[lang] > CHUNK:
+            yield from split(lang)
+    for lang in list(waiting):
+        yield from split(lang)
+
 
 def _count_words(documents: DataFrame, seed: int) -> DataFrame:
     """``lang, word, id, n`` of all words."""
