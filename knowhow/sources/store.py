@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,17 +45,28 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
-def write_stage(df: DataFrame, path: str) -> DataFrame:
-    """Store ``df`` as a new version under ``path`` and return the stored table read back.
+#: Version folders that this process has written; only they are ever removed.
+_own_versions: set[str] = set()
+
+
+def write_stage(df: DataFrame, path: str, made_from: str | None = None) -> DataFrame:
+    """Store ``df`` as the version under ``path`` and return the stored table read back.
 
     Each write goes to a fresh ``version=...`` folder and becomes visible only
     once complete, so a failed write leaves the previous version readable and
-    a repeated write never appends a second copy.
+    a repeated write never appends a second copy. Then earlier versions go, if this
+    process wrote them; those of other runs stay, unread. ``made_from`` names what
+    the rows were made from, for :func:`stage_done`.
     """
-    spark = df.sparkSession
-    version = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-    target = f"{path.rstrip('/')}/{version}"
-    df.write.mode("error").parquet(target)
+    spark, folder = df.sparkSession, path.rstrip("/")
+    name = f"{VERSION_PREFIX}{time.time_ns():020d}-{uuid.uuid4().hex[:8]}" + (f"-{made_from}" if made_from else "")
+    df.write.mode("error").parquet(f"{folder}/{name}")
+    for old in list_children(spark, folder):
+        if old < name and f"{folder}/{old}" in _own_versions:
+            fs, p = _fs(spark, f"{folder}/{old}")
+            fs.delete(p, True)
+            _own_versions.discard(f"{folder}/{old}")
+    _own_versions.add(f"{folder}/{name}")
     return read_stage(spark, path)
 
 
@@ -76,8 +88,10 @@ def read_stage(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(latest)
 
 
-def stage_done(spark: SparkSession, path: str) -> bool:
-    return latest_version(spark, path) is not None
+def stage_done(spark: SparkSession, path: str, made_from: str | None = None) -> bool:
+    """Whether the stage is stored and, if given, its newest version was made from the same."""
+    latest = latest_version(spark, path)
+    return latest is not None and (made_from is None or latest.endswith(f"-{made_from}"))
 
 
 def _version_name(kind: str) -> str:
@@ -174,7 +188,7 @@ def read_rankings(
         w = int(value)
         return (lo is None or w >= lo) and (hi is None or w <= hi)
 
-    df = read_partitioned(spark, path, "week", keep)
+    df = read_partitioned(spark, path, "week", keep).where("id IS NOT NULL")
     if start is not None:
         df = df.where(utc_date("creation_date") >= F.lit(start))
     if end is not None:
@@ -188,9 +202,9 @@ def upsert_rankings_by_week(stored_path: str, current: DataFrame, params: Params
     """Store new versions of only the week partitions whose rankings differ from ``current``.
 
     A week's content is compared through an order-independent fingerprint (the
-    sum and count of row hashes); unchanged weeks keep their files. If a stored
-    week has no rankings any more, all weeks are stored anew. Returns the stored
-    rankings read back.
+    sum and count of row hashes); unchanged weeks keep their files. A stored week
+    without rankings any more gets one row without an id, which readers leave out.
+    Returns the stored rankings read back.
     """
     spark = current.sparkSession
     fresh = rankings_with_week(current, params)
@@ -206,10 +220,10 @@ def upsert_rankings_by_week(stored_path: str, current: DataFrame, params: Params
         old = fingerprint(stored).withColumnRenamed("h", "h0").withColumnRenamed("n", "n0")
         differs = F.col("h0").isNull() | (F.col("h") != F.col("h0")) | (F.col("n") != F.col("n0"))
         weeks = fingerprint(fresh).join(old, "week", "full").select("week", F.col("h").isNull().alias("gone"), differs.alias("changed")).persist()
-        if not weeks.where("gone").isEmpty():
-            write_partitioned(fresh, stored_path, "week", full=True)
-        elif not weeks.where("changed").isEmpty():
-            write_partitioned(fresh.join(weeks.where("changed"), "week", "left_semi"), stored_path, "week", full=False)
+        if not weeks.where("gone OR changed").isEmpty():
+            changed = fresh.join(weeks.where("changed AND NOT gone"), "week", "left_semi")
+            emptied = weeks.where("gone").select("week")
+            write_partitioned(changed.unionByName(emptied, allowMissingColumns=True), stored_path, "week", full=False)
         weeks.unpersist()
     else:
         write_partitioned(fresh, stored_path, "week", full=True)
@@ -262,11 +276,11 @@ def write_by_tag(dataset: DataFrame, path: str, checks: DataFrame | None = None)
     return written.join(counts, "store_name").select("tag", "store_name", "rows")
 
 
-def read_by_tag(spark: SparkSession, path: str) -> DataFrame:
-    """The stored training set (newest version of every tag) in its output column order."""
+def read_by_tag(spark: SparkSession, path: str, names: Collection[str] | None = None) -> DataFrame:
+    """The stored training set (newest version of every tag, or of the export-safe ``names``) in its output column order."""
     if not partitioned_done(spark, path):
         return spark.createDataFrame([], DATASET_SCHEMA)
-    return read_partitioned(spark, path, "store_name").select(*DATASET_COLUMNS)
+    return read_partitioned(spark, path, "store_name", None if names is None else lambda name: name in names).select(*DATASET_COLUMNS)
 
 
 def upsert_judged_week(table: DataFrame, judged: DataFrame) -> DataFrame:

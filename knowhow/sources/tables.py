@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+from collections.abc import Iterable
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,6 +83,22 @@ class Sources:
     votes: DataFrame
     comments: DataFrame
     tags: DataFrame
+    #: Tables read from files as they are, each with the path of those files.
+    files: dict[str, tuple[DataFrame, str]] = field(default_factory=dict, repr=False)
+
+    def fingerprint(self, names: Iterable[str]) -> str:
+        """A digest that changes when the rows of a table do: from its files, or else from its rows."""
+        whole = hashlib.sha256()
+        for name in names:
+            table = self.by_name()[name]
+            known, path = self.files.get(name, (None, ""))
+            if known is table:
+                digest = _digest_of_files(table.sparkSession, path)
+            else:
+                rows = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(38, 0)"))).first()
+                digest = f"{rows[0]} {rows[1]}"
+            whole.update(f"{name} {digest}\n".encode())
+        return whole.hexdigest()
 
     def by_name(self) -> dict[str, DataFrame]:
         return {
@@ -113,9 +131,22 @@ def read_sources(spark: SparkSession, location: str, fmt: str = "parquet") -> So
         votes=t["votes"],
         comments=t["comments"],
         tags=t["tags"],
+        files={n: (df, table_path(location, n)) for n, df in t.items()},
     )
 
 
+def _digest_of_files(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of the files at ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    files = fs.listFiles(folder, True)
+    found = []
+    while files.hasNext():
+        f = files.next()
+        found.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(found)).encode()).hexdigest()
+
+
 def distinct_deliveries(df: DataFrame) -> DataFrame:
     """Keep one copy of each record id; copies are equal rows, so any copy will do."""
     return df.dropDuplicates(["id"])
