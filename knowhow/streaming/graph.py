@@ -50,12 +50,13 @@ class SnapshotWriter:
     def _graph(self, week: int) -> str:
         return f"{self.store}/graphs/through={week:05d}"
 
-    def _done_week(self) -> int:
+    def done_week(self) -> int:
+        """The last week that is scored, or -1."""
         weeks = sorted((int(n.split("=")[1]) for n in st.list_children(self.spark, f"{self.store}/graphs")), reverse=True)
         return next((w for w in weeks if st.stage_done(self.spark, self._graph(w))), -1)
 
     def _emit(self, batch_edges: DataFrame, last: int) -> None:
-        done = self._done_week()
+        done = self.done_week()
         if last <= done:
             return
         graph = st.read_stage(self.spark, self._graph(done)) if done >= 0 else self.spark.createDataFrame([], _EMPTY_EDGES)
