@@ -3,8 +3,8 @@
 Each piece of text that the split pattern yields is merged with a segment tree
 over the ranks of its adjacent symbol pairs. The root names the leftmost pair
 of the lowest rank; a merge changes three leaves and their ancestors, so a piece
-of n symbols takes O(n log n) steps however long it is. Short pieces, which most
-are, do without the tree.
+of n symbols takes O(n log n) steps however long it is. Only where tokens are
+counted and not returned do short pieces go without the tree.
 """
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ L, N, S = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff", "0-9\xb2\xb3\xb9\xbc-
 LATIN_PIECES = re.compile(
     f" ?[{L}]++|'(?:s|t|re|ve|m|ll|d)| ?[{N}]++| ?[^{S}{L}{N}]++|[{S}]+(?![^{S}])|[{S}]+"
 )
-#: Pieces of at most so many bytes are merged by searching all their pairs, which is faster than a tree for them.
+#: To count tokens, pieces of at most so many bytes are merged by searching all their pairs, which is faster for them.
 SHORT_PIECE = 64
 #: Pieces whose ids a task remembers before it starts afresh.
 REMEMBERED_PIECES = 400_000
@@ -73,11 +73,11 @@ class PairTree:
 class PieceCounts(dict[str, int]):
     """Token counts by piece; a piece that is not there is merged, and remembered if it is short."""
 
-    def __init__(self, merge: Callable[[bytes], list[int]]) -> None:
-        self.merge = merge
+    def __init__(self, count: Callable[[bytes], int]) -> None:
+        self.count = count
 
     def __missing__(self, piece: str) -> int:
-        n = len(self.merge(piece.encode()))
+        n = self.count(piece.encode())
         if len(piece) < 40:
             self[piece] = n
         return n
@@ -106,7 +106,7 @@ class ByteBPE:
         names = sorted(map(regex.escape, self.special), key=len, reverse=True)
         self.split_special = regex.compile(f"({'|'.join(names)})").split if names else None
         self.known: dict[str, bytes] = {}
-        self.known_counts = PieceCounts(self.merge)
+        self.known_counts = PieceCounts(self.count_merged)
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -116,18 +116,6 @@ class ByteBPE:
             return ids
         found = self.merges.get
         unmergeable = len(self.merges) << 32
-        if n <= SHORT_PIECE:
-            of_bytes = self.byte_merges
-            pairs = [of_bytes[a << 8 | b] for a, b in zip(piece, piece[1:])]
-            while pairs and (least := min(pairs)) < unmergeable:
-                at = pairs.index(least)
-                ids[at] = new = least & 0xFFFFFFFF
-                del ids[at + 1], pairs[at]
-                if at:
-                    pairs[at - 1] = found(ids[at - 1] << 32 | new, unmergeable)
-                if at < len(pairs):
-                    pairs[at] = found(new << 32 | ids[at + 1], unmergeable)
-            return ids
         none = unmergeable * n
         tree = PairTree(
             [found(a << 32 | b, unmergeable) * n + i for i, (a, b) in enumerate(zip(ids, ids[1:]))], none
@@ -151,6 +139,22 @@ class ByteBPE:
                 put(previous, found(ids[previous] << 32 | new, unmergeable) * n + previous)
         return [i for i in ids if i >= 0]
 
+    def count_merged(self, piece: bytes) -> int:
+        """How many ids :meth:`merge` gives."""
+        if not 1 < len(piece) <= SHORT_PIECE:
+            return len(self.merge(piece))
+        ids, found, unmergeable = [self.first_ids[b] for b in piece], self.merges.get, len(self.merges) << 32
+        pairs = [self.byte_merges[a << 8 | b] for a, b in zip(piece, piece[1:])]
+        while pairs and (least := min(pairs)) < unmergeable:
+            at = pairs.index(least)
+            ids[at] = new = least & 0xFFFFFFFF
+            del ids[at + 1], pairs[at]
+            if at:
+                pairs[at - 1] = found(ids[at - 1] << 32 | new, unmergeable)
+            if at < len(pairs):
+                pairs[at] = found(new << 32 | ids[at + 1], unmergeable)
+        return len(ids)
+
     @staticmethod
     def _pieces(text: str) -> list[str]:
         try:
