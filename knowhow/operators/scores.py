@@ -108,6 +108,12 @@ def answer_scores(early: DataFrame, vote_scores: DataFrame, params: Params) -> D
     )
 
 
+def cohort_question_tags(questions: DataFrame, tags: DataFrame, params: Params) -> DataFrame:
+    """``(question_id, tag)`` for each hot tag of the questions that are not community-owned."""
+    hot = top_tags(tags, params.top_k).select(F.col("tag_name").alias("tag"))
+    return question_tag_pairs(questions.where(F.col("community_owned_date").isNull()), distinct=True).join(F.broadcast(hot), "tag")
+
+
 def user_tag_scores(questions: DataFrame, tags: DataFrame, vote_scores: DataFrame, params: Params) -> DataFrame:
     """The cohort: summed horizon score per answer owner and hot tag.
 
@@ -115,10 +121,7 @@ def user_tag_scores(questions: DataFrame, tags: DataFrame, vote_scores: DataFram
     Returns ``(tag, user_id, creation_date, score600)``; ``creation_date`` is
     the user's sign-up.
     """
-    hot = top_tags(tags, params.top_k).select(F.col("tag_name").alias("tag"))
-    qt = question_tag_pairs(questions.where(F.col("community_owned_date").isNull()), distinct=True).join(
-        F.broadcast(hot), "tag"
-    )
+    qt = cohort_question_tags(questions, tags, params)
     return (
         vote_scores.select("parent_id", "owner_user_id", "creation_date", "score600")
         .join(qt, vote_scores["parent_id"] == qt["question_id"])

@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from knowhow.operators import experts as ex
 from knowhow.operators import features as ft
 from knowhow.operators import reports as rp
 from knowhow.operators import scores as sc
@@ -308,6 +309,18 @@ def dataset_summary_per_tag(spark: SparkSession, location: str) -> DataFrame:
     return rp.dataset_summary_per_tag(s.user_tag_scores, s.base_features, s.params)
 
 
+def feature_separation(spark: SparkSession, location: str) -> DataFrame:
+    """How well each feature of the training set alone tells experts from other members, per tag."""
+    s = _stages(spark, location)
+    return ex.feature_separation(s.expert_dataset, s.params)
+
+
+def expert_growth_curves(spark: SparkSession, location: str) -> DataFrame:
+    """Running net votes per day since sign-up, experts against other members, per tag."""
+    s = _stages(spark, location)
+    return ex.expert_growth_curves(s.early_600, s.vote_counts, s.src.questions, s.src.tags, s.params)
+
+
 # Reports.
 def weekly_tag_activity(spark: SparkSession, location: str) -> DataFrame:
     """Weekly questions, answers and votes per hot tag."""
