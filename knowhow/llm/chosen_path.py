@@ -270,6 +270,8 @@ def _confirm(documents: DataFrame, members: DataFrame, width: int, similarity: F
 
     def link(table: pa.Table) -> pa.Table:
         first = {node: k for k, node in enumerate(table["node"].to_pylist())}  # repeated rows of one document
+        if (pivot := table["pivot"][0].as_py()) in first:
+            first = {pivot: first[pivot], **first}  # all that it reaches is linked with it
         nodes = np.array(list(first), object)
         similar = multiply([np.frombuffer(table["grams"][k].as_py(), np.uint64) for k in first.values()], similarity)
         a, b = np.nonzero(similar)
@@ -278,21 +280,21 @@ def _confirm(documents: DataFrame, members: DataFrame, width: int, similarity: F
         return pa.table({"a": pa.array(nodes[linked], pa.binary()), "b": pa.array(nodes[root[linked]], pa.binary())})
 
     everywhere = F.when(large & (F.col("node") == F.col("pivot")), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("block"))
-    within = rows.select(F.when(large, F.col("family")).alias("family"), F.explode(everywhere).alias("block"), "node", "grams")
+    within = rows.select(F.when(large, F.col("family")).alias("family"), F.explode(everywhere).alias("block"), "node", "pivot", "grams")
     links = stored(within.groupBy("family", "block").applyInArrow(link, "a binary, b binary"))
     rows = rows.where(large)
     if rows.isEmpty():
         return links
 
-    roots = connected_components(links)
-    rows = stored(rows.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")))
-    sizes = rows.groupBy("family", "root").agg(F.count("*").alias("n"))
-    main = sizes.groupBy("family").agg(F.max_by("root", F.struct("n", "root")).alias("main"), (F.sum("n") - F.max("n")).alias("apart"))
-    rows = rows.join(main.where("apart > 0"), "family").withColumn("parts", F.ceil(F.col("apart") / BLOCK_DOCUMENTS))
+    reached = links.select(F.col("a").alias("node"), F.col("b").alias("pivot"), F.lit(False).alias("apart"))
+    rows = rows.join(reached, ["node", "pivot"], "left").withColumn("apart", F.coalesce("apart", F.col("node") != F.col("pivot")))
+    rows = stored(rows)
+    parts = rows.groupBy("family").agg(F.ceil(F.count_if("apart") / BLOCK_DOCUMENTS).alias("parts"))
+    rows = rows.join(parts.where("parts > 0"), "family")
     every_part, every_block = F.sequence(F.lit(0), F.col("parts") - 1), F.sequence(F.lit(0), F.col("blocks") - 1)
-    stay = rows.select("family", "block", F.explode(every_part).alias("part"), "node", "grams")
-    move = rows.where("root <> main").withColumn("part", F.pmod(F.xxhash64("root", "node"), "parts"))
-    move = move.select("family", F.explode(every_block).alias("block"), "part", "node", "grams")
+    stay = rows.select("family", "block", F.explode(every_part).alias("part"), "node", "pivot", "grams")
+    move = rows.where("apart").withColumn("part", F.pmod(F.xxhash64("pivot", "node"), "parts"))
+    move = move.select("family", F.explode(every_block).alias("block"), "part", "node", "pivot", "grams")
     return links.unionByName(stored(stay.unionByName(move).groupBy("family", "block", "part").applyInArrow(link, "a binary, b binary")))
 
 
