@@ -2,8 +2,8 @@
 
 These are the entry points a data team schedules. They read the tables under
 ``location`` (``<location>/<table>.parquet``), use the example parameters for
-those extracts (``as_of`` 2011-12-31, frequent-tag minimum scaled to the
-question count) and return the result as a lazy DataFrame. Jobs that store
+those extracts (``as_of`` 2011-12-31, every tag in use counts as
+frequent) and return the result as a lazy DataFrame. Jobs that store
 tables write below a fresh folder under the session's checkpoint directory.
 """
 
