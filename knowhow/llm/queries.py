@@ -84,13 +84,14 @@ def line_rules_verdicts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def credentials(spark: SparkSession, location: str) -> DataFrame:
-    """Every document's credentials: counts of the base kinds, their digest and all spans."""
+    """Every document's credentials: counts of the base kinds, their digest, all spans, and which parts belong together."""
     found = secrets.find_secrets(_table(spark, location, "documents"))
     base = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
     counts = [secrets.count_kind(F.col("spans"), kind).alias(f"n_{kind}") for kind in secrets.BASE_KINDS]
     return found.select(
-        "doc_id", *counts, F.sha2(secrets.describe(base), 256).alias("base_sha256"), secrets.describe(F.col("spans")).alias("spans")
-    )
+        "doc_id", *counts, F.sha2(secrets.describe(base), 256).alias("base_sha256"),
+        secrets.describe(F.col("spans")).alias("spans"), secrets.describe_links(F.col("spans")).alias("links"),
+    )
 
 
 def similar_documents(spark: SparkSession, location: str) -> DataFrame:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from knowhow.llm.common import stored
+
 #: Kinds that always count: pattern, the group whose length counts, and its least characters.
 BASE_KINDS = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
@@ -28,6 +30,10 @@ KINDS = [*BASE_KINDS, *WEAK_KINDS]
 ROLES = {"access": "who", "account": "who", "assign": "secret", "hex": "secret", "bare": "secret", "endpoint": "where"}
 #: Characters between two parts of one credential, at most.
 REACH = 200
+#: Characters of the stretches in which parts are joined.
+STRETCH = 1_000
+#: What tells one document from another.
+KEY = ("doc_id", "text_hash")
 
 
 def _matches(text: Column, kind: str) -> Column:
@@ -53,56 +59,86 @@ def _matches(text: Column, kind: str) -> Column:
     return F.when(text.rlike(pattern), F.filter(spans, lambda s: s["size"].isNotNull())).otherwise(F.array().cast("array<struct<kind:int,at:int,gap:int,size:int,ok:boolean>>"))
 
 
-def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
-    """``doc_id, text_hash, spans`` for every document, spans in order of start, then kind.
-
-    A span has ``start`` and ``end`` (characters, end exclusive), ``kind`` and
-    ``covered``, the furthest end of the spans so far.
-    Weak parts are joined to the nearest parts before and after them in their
-    document; one is reported if another role stands within ``reach`` and either
-    of the two is a secret. A null text counts as empty. Rows that agree in
-    doc_id and text are one document.
-    """
+def _parts(documents: DataFrame) -> DataFrame:
+    """``doc_id, text_hash, kind, start, end, role`` of every match; one row of nulls for a document without any."""
     text = F.coalesce("text", F.lit(""))
     spans = F.flatten(F.array(*(_matches(text, k) for k in KINDS)))
-    key = ["doc_id", "text_hash"]
     rows = (
         documents.select("doc_id", F.xxhash64(text).alias("text_hash"), F.array_distinct(spans).alias("spans"))
-        .select(*key, F.explode_outer("spans").alias("s"))
-        .select(*key, "s.*")
-        .repartition(*key)
+        .select(*KEY, F.explode_outer("spans").alias("s"))
+        .select(*KEY, "s.*")
+        .repartition(*KEY)
         .distinct()
     )
-    so_far = Window.partitionBy(*key, "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    so_far = Window.partitionBy(*KEY, "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     rows = rows.withColumn("end", F.sum(F.col("gap") + F.col("size")).over(so_far).cast("int"))
     rows = rows.withColumn("start", F.col("end") - F.col("size"))
-
     role = F.element_at(F.array(*(F.lit(ROLES[k]) for k in KINDS)), F.col("kind") + 1)
-    rows = rows.withColumn("role", F.when(F.col("ok"), role))
-    before = Window.partitionBy(*key).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    after = Window.partitionBy(*key).orderBy(F.desc("start"), F.desc("kind")).rowsBetween(Window.unboundedPreceding, -1)
-
-    def near(other: str) -> Column:
-        """Whether a part of that role ends or starts within reach of this one."""
-        last, following = F.max(F.when(F.col("role") == other, F.col("end"))), F.min(F.when(F.col("role") == other, F.col("start")))
-        return F.coalesce(F.col("start") - last.over(before) <= reach, F.lit(False)) | F.coalesce(
-            following.over(after) - F.col("end") <= reach, F.lit(False)
-        )
-
-    completed = F.when(F.col("role") == "secret", near("who") | near("where")).otherwise(near("secret"))
-    rows = rows.withColumn("reported", F.col("ok") & ((F.col("kind") < len(BASE_KINDS)) | completed))
-    to_here = Window.partitionBy(*key).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
-    rows = rows.withColumn("covered", F.max(F.when(F.col("reported"), F.col("end"))).over(to_here))
+    # Matches that are too short count as none, but their document keeps a row.
+    return rows.withColumn("role", role).select(*KEY, *(F.when(F.col("ok"), F.col(c)).alias(c) for c in ("kind", "start", "end", "role")))
+
+
+def link_parts(parts: DataFrame, reach: int = REACH) -> DataFrame:
+    """Each secret with every identifier and endpoint within ``reach`` of it: an interval join.
+
+    ``parts`` has ``doc_id, text_hash, kind, start, end, role``. The result has
+    the same columns for the secret and, as ``other``, the struct of the part that
+    completes it. Documents are cut into stretches; a secret is looked for in all
+    that its interval, widened by ``reach``, touches, and a pair that meets in
+    several counts in the first. Matches of one kind do not overlap, so pairs grow
+    with the text and not with its square.
+    """
+    stretch = lambda at: F.floor(at / STRETCH)
+    low = stretch(F.greatest(F.col("start") - reach, F.lit(0)))
+    secret = parts.where("role = 'secret'").withColumn("first", low)
+    secret = secret.withColumn("stretch", F.explode(F.sequence("first", stretch(F.col("end") + reach))))
+    other = parts.where("role <> 'secret'").select(
+        F.col("doc_id").alias("_id"),
+        F.col("text_hash").alias("_hash"),
+        F.struct("start", "end", "kind", "role").alias("other"),
+        F.explode(F.sequence(stretch(F.col("start")), stretch(F.col("end")))).alias("_stretch"),
+    )
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")) & (F.col("stretch") == F.col("_stretch"))
+    near = (F.col("other.start") - F.col("end") <= reach) & (F.col("start") - F.col("other.end") <= reach)
+    once = F.col("stretch") == F.greatest("first", stretch(F.col("other.start")))
+    return secret.join(other, same & near & once).select(*parts.columns, "other")
+
+
+def find_secrets(documents: DataFrame, reach: int = REACH) -> DataFrame:
+    """``doc_id, text_hash, spans`` for every document, spans in order of start, then kind.
+
+    A span has ``start`` and ``end`` (characters, end exclusive), ``kind``,
+    ``completed_by``, and ``covered``, the furthest end of the spans so far.
+    :func:`link_parts` joins secrets with the identifiers and endpoints near them.
+    Weak parts are reported if they are in such a pair. ``completed_by`` has the
+    nearest part of each role that completes the span (``role, kind, start, end``;
+    of equally near ones the first). A null text counts as empty. Rows that agree
+    in doc_id and text are one document.
+    """
+    parts = stored(_parts(documents))
+    linked = link_parts(parts, reach)
+    own = F.struct("start", "end", "kind", "role")
+    distance = F.greatest(F.col("other.start") - F.col("end"), F.col("start") - F.col("other.end"), F.lit(0))
+    sides = F.array(F.struct(own.alias("part"), F.col("other").alias("by")), F.struct(F.col("other").alias("part"), own.alias("by")))
+    pairs = linked.select(*KEY, distance.alias("distance"), F.explode(sides).alias("pair"))
+    pairs = pairs.select(*KEY, "pair.part.*", F.struct("distance", "pair.by.start", "pair.by.end", "pair.by.kind").alias("by"), F.col("pair.by.role").alias("by_role"))
+    rows = parts.withColumn("by", F.lit(None).cast(pairs.schema["by"].dataType)).withColumn("by_role", F.lit(None).cast("string"))
+    nearest = [F.min(F.when(F.col("by_role") == role, F.col("by"))).alias(role) for role in ("who", "secret", "where")]
+    rows = rows.unionByName(pairs).repartition(*KEY).groupBy(*KEY, "start", "end", "kind").agg(*nearest)
+
     names = F.array(*map(F.lit, KINDS))
-    span = F.when(F.col("reported"), F.struct("start", "kind", "end", "covered"))
-    return rows.groupBy(*key).agg(F.sort_array(F.collect_list(span)).alias("spans")).select(
-        *key,
-        F.transform(
-            "spans",
-            lambda s: F.struct(
-                s["start"].alias("start"), s["end"].alias("end"), F.get(names, s["kind"]).alias("kind"), s["covered"].alias("covered")
-            ),
-        ).alias("spans"),
+    partner = lambda role: F.when(
+        F.col(role).isNotNull(),
+        F.struct(F.lit(role).alias("role"), F.get(names, F.col(role)["kind"]).alias("kind"), F.col(role)["start"].alias("start"), F.col(role)["end"].alias("end")),
+    )
+    rows = rows.withColumn("completed_by", F.array_compact(F.array(*map(partner, ("who", "secret", "where")))))
+    reported = (F.col("kind") < len(BASE_KINDS)) | (F.size("completed_by") > 0)
+    to_here = Window.partitionBy(*KEY).orderBy("start", "kind").rowsBetween(Window.unboundedPreceding, 0)
+    rows = rows.withColumn("covered", F.max(F.when(reported, F.col("end"))).over(to_here))
+    span = F.when(reported, F.struct("start", "kind", "end", "covered", "completed_by"))
+    return rows.groupBy(*KEY).agg(F.sort_array(F.collect_list(span)).alias("spans")).select(
+        *KEY,
+        F.transform("spans", lambda s: s.withField("kind", F.get(names, s["kind"]))).alias("spans"),
     )
 
 
@@ -115,6 +151,13 @@ def describe(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def describe_links(spans: Column) -> Column:
+    """``kind:start:end`` of each secret, then of the parts that complete it, joined by ``+``; secrets joined by commas."""
+    named = lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])
+    secret = F.filter(spans, lambda s: s["kind"].isin(*(k for k in KINDS if ROLES[k] == "secret")) & (F.size(s["completed_by"]) > 0))
+    return F.array_join(F.transform(secret, lambda s: F.concat_ws("+", named(s), F.transform(s["completed_by"], named))), ",")
+
+
 def mask_secrets(documents: DataFrame, reach: int = REACH, mask: str = "[removed]") -> DataFrame:
     """``documents`` with every reported span replaced by ``mask``; overlapping spans become one mask.
 
