@@ -29,7 +29,8 @@ def name_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Distinct values are sorted and numbered. Values with very many rows would
     gather in one task of the join that brings the numbers back; they are found
     first and joined by broadcast (at most :data:`HOT_VALUES` values), while
-    their rows are dealt out evenly over the other join.
+    their rows are dealt out evenly over the other join. Any other value has less
+    than one in :data:`HOT_VALUES` of the rows, or fewer than :data:`HOT_ROWS`.
     """
     digest = F.xxhash64(*columns)
     frequent = (
@@ -38,7 +39,7 @@ def name_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
     hot = digest.isin([r.digest for r in frequent]) if frequent else F.lit(False)
     names = df.where(~hot).select(*columns).distinct().sortWithinPartitions(*columns)
-    names = names.withColumn("name", F.monotonically_increasing_id()).withColumn("apart", F.lit(0))
+    names = names.withColumn("name", F.monotonically_increasing_id())
     rest = [c for c in df.columns if c not in columns]
     if not frequent:
         return df.join(names, list(columns)).select(*rest, "name")
@@ -50,9 +51,10 @@ def name_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         *rest,
         "hot_name",
         *(F.when(~is_hot, F.col(c)).alias(c) for c in columns),
-        F.when(is_hot, F.xxhash64(*rest)).otherwise(0).alias("apart"),
+        F.when(is_hot, F.xxhash64(*rest)).otherwise(digest).alias("apart"),
     )
-    return known.join(names, [*columns, "apart"], "left").select(*rest, F.coalesce("hot_name", "name").alias("name"))
+    # A digest on both sides: a constant would be dropped from the keys, and all rows of hot values would meet in one task.
+    return known.join(names.withColumn("apart", digest), [*columns, "apart"], "left").select(*rest, F.coalesce("hot_name", "name").alias("name"))
 
 
 def text_identities(documents: DataFrame, block: int = BLOCK) -> DataFrame:

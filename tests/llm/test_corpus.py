@@ -8,6 +8,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 
@@ -184,3 +185,64 @@ def test_held_out_scores(spark, small_dir):
     assert toxic.agg(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.88
     named = queries.languages(spark, small_dir).join(docs, "doc_id").where("held_out")
     assert named.agg(F.avg((F.col("lang_pred") == F.col("lang")).cast("int"))).first()[0] > 0.97
+
+
+def test_linked_parts_equal_brute_force(spark):
+    pick = random.Random(5)
+    parts = ["user=bob1", "password=abcdef1", "AKIA" + "Q7" * 9, "ab12" * 8, "https://host.example/x", "token=" + "ab12" * 400, "Ab1/" * 9, "token=ab"]
+    texts = ["".join(f"{pick.choice(parts)}{' ' * pick.choice([1, 3, 190, 199, 200, 201, 900])}" for _ in range(pick.randint(0, 12))) for _ in range(150)]
+    df = documents(spark, texts, [(None, texts[1], None, None, None), (3, texts[3], None, None, None), (3, "another user=x1", None, None, None)])
+    found = secrets._parts(df).collect()
+    by_text = {}
+    for r in found:
+        by_text.setdefault((r.doc_id, r.text_hash), []).append(r)
+
+    def gap(a, b):
+        return max(a.start - b.end, b.start - a.end, 0)
+
+    expected = {}
+    for key, rows in by_text.items():
+        spans = []
+        for a in sorted((r for r in rows if r.kind is not None), key=lambda r: (r.start, r.kind)):
+            partners = [b for b in rows if b.kind is not None and gap(a, b) <= secrets.REACH and (a.role == "secret") != (b.role == "secret")]
+            nearest = [min((b for b in partners if b.role == role), key=lambda b: (gap(a, b), b.start, b.end, b.kind), default=None) for role in ("who", "secret", "where")]
+            if a.kind < len(secrets.BASE_KINDS) or partners:
+                spans.append((a.start, a.end, secrets.KINDS[a.kind], [(b.role, secrets.KINDS[b.kind], b.start, b.end) for b in nearest if b]))
+        expected[key] = spans
+    got = {(r.doc_id, r.text_hash): [(s.start, s.end, s.kind, [tuple(p) for p in s.completed_by]) for s in r.spans] for r in secrets.find_secrets(df).collect()}
+    assert got == expected
+    assert sum(len(p[3]) > 0 for spans in got.values() for p in spans) > 100
+
+
+def test_base_credentials_equal_a_scan(spark):
+    pick, base = random.Random(6), []
+    parts = ["Secret", "API_key", "apikey", '"', "'", " ", ":", "=", "abc", "x1y2z3", "AKIA", "AB12" * 4, "0af3" * 5, "F", "é😀", "\n", "-"]
+    texts = ["".join(pick.choices(parts, k=pick.randint(0, 40))) for _ in range(400)]
+    patterns = {
+        "assign": (r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+        "access": ("AKIA[A-Z0-9]+", 0, 20),
+        "hex": ("[0-9a-f]+", 0, 24),
+    }
+    for text in texts:
+        spans = [(m.start(), i, kind, m.end()) for i, (kind, (p, g, n)) in enumerate(patterns.items()) for m in re.finditer(p, text) if len(m[g]) >= n]
+        base.append(",".join(f"{kind}:{start}:{end}" for start, _, kind, end in sorted(spans)))
+    kept = F.filter("spans", lambda s: s["kind"].isin(*secrets.BASE_KINDS))
+    found = secrets.find_secrets(documents(spark, texts)).select("doc_id", secrets.describe(kept).alias("s")).collect()
+    assert {r.doc_id: r.s for r in found} == dict(enumerate(base))
+    assert sum(map(bool, base)) > 50
+
+
+def test_rows_of_a_frequent_block_are_dealt_out(spark):
+    df = spark.range(20_000).select("id", F.when(F.col("id") % 4 > 0, "frequent").otherwise(F.col("id").cast("string")).alias("block"))
+    named = exact_dedup.name_values(df, ["block"])
+    assert named.count() == 20_000 and named.select("name").distinct().count() == 5_001
+    aside = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in aside}
+    try:
+        for k, v in aside.items():
+            spark.conf.set(k, v)
+        tasks = exact_dedup.name_values(df, ["block"]).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert max(r["count"] for r in tasks) < 20_000 / 4
