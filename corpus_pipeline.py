@@ -18,10 +18,16 @@ TOXIC = 0.5
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the toxic ones, as judged by a model trained on the location's labels."""
+    """Documents without the toxic ones, as judged by a model trained on the location's labels.
+
+    Rows are told apart by id and text together: a toxic text without an id goes
+    as well, and a clean one that shares its id with a toxic one stays.
+    """
     model = toxicity.train_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    rejected = toxicity.score_toxicity(docs, model).where(F.col("score") >= TOXIC).select("doc_id")
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    known = F.xxhash64("doc_id", F.coalesce("text", F.lit("")))
+    scores = toxicity.score_toxicity(docs.select(known.alias("doc_id"), "text"), model)
+    rejected = scores.where(F.col("score") >= TOXIC).select(F.col("doc_id").alias("_known"))
+    return docs.join(rejected, known == F.col("_known"), "left_anti").select(docs.columns)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

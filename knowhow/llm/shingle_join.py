@@ -297,6 +297,14 @@ def similar_groups(documents: DataFrame, width: int = SHINGLE_WORDS, similarity:
 
 
 def keep_one_of_each(documents: DataFrame, width: int = SHINGLE_WORDS, similarity: Fraction = SIMILARITY) -> DataFrame:
-    """The documents with the least id of their group, and those without an id, with all their columns."""
-    rest = similar_groups(documents, width, similarity).where("doc_id <> component_id").select("doc_id")
-    return documents.join(rest, "doc_id", "left_anti")
+    """The document with the least id of each group, with all its columns.
+
+    Documents go by id and text, so another text with the id of a near copy stays.
+    One without an id goes if its group has one with an id; a group without any
+    id stays whole.
+    """
+    rest = similar_groups(documents, width, similarity).where("component_id IS NOT NULL AND NOT doc_id <=> component_id")
+    rest = rest.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
+    text_hash = F.xxhash64(F.coalesce(documents["text"], F.lit("")))
+    same = documents["doc_id"].cast("long").eqNullSafe(F.col("_id")) & (text_hash == F.col("_hash"))
+    return documents.join(rest, same, "left_anti")
