@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from knowhow.config import Params
@@ -27,6 +27,15 @@ def question_window_scores(
     """
     if counts is None:
         counts = vote_counts(votes, types=(2, 3))
+    return (
+        window_votes(counts, answers, questions, params)
+        .groupBy("id")
+        .agg(F.sum(F.col("up") - F.col("down")).cast("long").alias("scores"))
+    )
+
+
+def window_votes(counts: DataFrame, answers: DataFrame, questions: DataFrame, params: Params) -> DataFrame:
+    """``id, parent_id, voted_at, up, down``: votes on answers within ``period`` days of their question."""
     counts = counts.where((F.col("up") + F.col("down")) > 0).withColumnRenamed("creation_date", "voted_at")
     a = answers.select("id", "parent_id")
     q = questions.select(F.col("id").alias("parent_id"), F.col("creation_date").alias("asked_at"))
@@ -34,8 +43,7 @@ def question_window_scores(
         counts.join(a, counts["post_id"] == a["id"])
         .join(q, "parent_id")
         .where(span_days("asked_at", "voted_at").between(0, params.period))
-        .groupBy("id")
-        .agg(F.sum(F.col("up") - F.col("down")).cast("long").alias("scores"))
+        .select("id", "parent_id", "voted_at", "up", "down")
     )
 
 
@@ -51,26 +59,32 @@ def answer_ranks(answers: DataFrame, users: DataFrame, scores: DataFrame, params
     question, so those keys are ranked (after a map-side distinct that
     collapses questions with very many answers) and joined back.
     """
-    u = users.select(F.col("id").alias("owner_user_id"), F.col("creation_date").alias("signed_up"))
-    a = answers.select(F.col("id").alias("answer_id"), "parent_id", "owner_user_id", "creation_date")
-    counted = a.join(u, "owner_user_id").where(
-        (F.col("creation_date") >= F.col("signed_up")) & (F.col("creation_date") <= ts_literal(params.activity_cutoff))
-    )
     s = scores.select(F.col("id").alias("answer_id"), "scores")
-    keyed = counted.join(s, "answer_id", "left").select(
+    keyed = counted_answers(answers, users, params).join(s, "answer_id", "left").select(
         "parent_id",
         "answer_id",
         "owner_user_id",
         F.coalesce("scores", F.lit(0)).alias("score"),
         utc_day_number("creation_date").alias("day"),
     )
-    w = Window.partitionBy("parent_id").orderBy(F.desc("score"), F.asc("day"))
-    ranked_keys = (
-        keyed.select("parent_id", "score", "day")
-        .distinct()
-        .withColumn("rank", F.dense_rank().over(w).cast("long"))
-    )
-    return keyed.join(ranked_keys, ["parent_id", "score", "day"]).select("parent_id", "answer_id", "owner_user_id", "rank")
+    return dense_ranks(keyed, ["parent_id"]).select("parent_id", "answer_id", "owner_user_id", "rank")
+
+
+def counted_answers(answers: DataFrame, users: DataFrame, params: Params) -> DataFrame:
+    """``answer_id, parent_id, owner_user_id, creation_date`` of the answers that are ranked."""
+    u = users.select(F.col("id").alias("owner_user_id"), F.col("creation_date").alias("signed_up"))
+    a = answers.select(F.col("id").alias("answer_id"), "parent_id", "owner_user_id", "creation_date")
+    return a.join(u, "owner_user_id").where(
+        (F.col("creation_date") >= F.col("signed_up")) & (F.col("creation_date") <= ts_literal(params.activity_cutoff))
+    ).drop("signed_up")
+
+
+def dense_ranks(keyed: DataFrame, group: list[str]) -> DataFrame:
+    """``keyed`` with ``rank``: the dense rank by ``score`` (high first), then ``day``, within each ``group``."""
+    w = Window.partitionBy(*group).orderBy(F.desc("score"), F.asc("day"))
+    key = [*group, "score", "day"]
+    ranked_keys = keyed.select(*key).distinct().withColumn("rank", F.dense_rank().over(w).cast("long"))
+    return keyed.join(ranked_keys, key)
 
 
 def question_rankings(hot_questions: DataFrame, ranks: DataFrame, questions: DataFrame) -> DataFrame:
@@ -137,13 +151,18 @@ def weekly_edges(rankings: DataFrame, params: Params) -> DataFrame:
     up before the shuffle. Returns ``(tag, week, src, tar, weight)``.
     """
     entries = with_week(rankings, params).select("week", "tags", F.arrays_zip("rank_id", "rank").alias("entries"))
-    worse = entries.select("week", "tags", "entries", F.explode("entries").alias("worse"))
+    return outranked(entries, F.lit(1))
+
+
+def outranked(lists: DataFrame, weight: Column) -> DataFrame:
+    """:func:`weekly_edges` of ``lists`` (``week, tags, entries`` of rank_id and rank), each pair counting ``weight``."""
+    worse = lists.select("week", "tags", "entries", weight.alias("weight"), F.explode("entries").alias("worse"))
     better = F.filter("entries", lambda b: b["rank"] < F.col("worse.rank"))
     return (
-        worse.select("week", "tags", F.col("worse.rank_id").alias("src"), F.explode(better).alias("better"))
-        .select("week", "src", F.col("better.rank_id").alias("tar"), F.explode("tags").alias("tag"))
+        worse.select("week", "tags", "weight", F.col("worse.rank_id").alias("src"), F.explode(better).alias("better"))
+        .select("week", "src", "weight", F.col("better.rank_id").alias("tar"), F.explode("tags").alias("tag"))
         .groupBy("tag", "week", "src", "tar")
-        .agg(F.count(F.lit(1)).alias("weight"))
+        .agg(F.sum("weight").alias("weight"))
     )
 
 

@@ -230,6 +230,11 @@ def pagerank_at_judge_date(spark: SparkSession, location: str) -> DataFrame:
     return _stages(spark, location).pagerank_at_judge_date
 
 
+def pagerank_hindsight(spark: SparkSession, location: str) -> DataFrame:
+    """Each member's PageRank at the judge week beside the one that could be known by then."""
+    return _stages(spark, location).pagerank_hindsight
+
+
 # Ratings.
 def rating_roster(spark: SparkSession, location: str) -> DataFrame:
     """Everyone ranked under each cohort tag, at the initial rating."""

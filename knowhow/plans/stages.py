@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from knowhow.config import Params
 from knowhow.operators import features as ft
 from knowhow.operators import graph as gr
+from knowhow.operators import hindsight as hs
 from knowhow.operators import ratings as rt
 from knowhow.operators import rankings as rk
 from knowhow.operators import scores as sc
@@ -175,6 +176,15 @@ class Stages:
             lambda: gr.pagerank_at_judge_date(self.pagerank_timeline, self.judge_dates, self.params),
         )
 
+    @property
+    def pagerank_hindsight(self) -> DataFrame:
+        src = self.src
+        rankings = hs.rankings_over_time(
+            src.answers, src.users, src.questions, self.question_hot_tags, self.vote_counts, self.params
+        )
+        as_known = hs.edges_as_known(rankings, self.params)
+        return hs.pagerank_hindsight(self.cumulative_edges, as_known, self.judge_dates, self.params)
+
     # Ratings.
     @property
     def rating_roster(self) -> DataFrame:
