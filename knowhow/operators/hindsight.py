@@ -14,6 +14,7 @@ from knowhow.config import Params
 from knowhow.functions.time import utc_day_number, week_of_ts
 from knowhow.operators.graph import pagerank_at_judge_date, pagerank_timeline
 from knowhow.operators.rankings import counted_answers, cumulative_edges, dense_ranks, outranked, window_votes
+from knowhow.session import checkpoint_root
 
 
 def rankings_over_time(
@@ -84,10 +85,14 @@ def pagerank_hindsight(cumulative: DataFrame, as_known: DataFrame, judges: DataF
     those known in the judge week (``as_known``); both are 0 for members who are not
     in their graph. Only graphs of weeks in which a member is judged are solved.
     """
+    checkpoint_root(judges.sparkSession)
+    judges = judges.checkpoint()
     judged = judges.select("tag", "week").distinct()
 
     def at_judge_date(edges: DataFrame) -> DataFrame:
-        timeline = pagerank_timeline(edges.join(judged, ["tag", "week"], "left_semi"), params)
+        # Stored, as PageRank reads the edges once for their number and once to solve them.
+        needed = edges.join(judged, ["tag", "week"], "left_semi").checkpoint()
+        timeline = pagerank_timeline(needed, params)
         return pagerank_at_judge_date(timeline, judges, params)
 
     then = at_judge_date(as_known).select("tag", "user_id", F.col("pagerank").alias("pagerank_then"))
