@@ -27,7 +27,7 @@ from math import log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from knowhow.llm.common import only, stored
@@ -178,13 +178,19 @@ def _rare_shingle_keys(documents: DataFrame, sets: DataFrame, width: int, simila
     # Repeated rows of a document give its shingles again, hence a set.
     shared = grams.join(counts, "gram").groupBy("short", "size").agg(F.sort_array(F.collect_set(F.struct("n", "gram"))).alias("shared"))
     rarest = (lacking + 1 - (F.col("size") - F.size("shared"))).cast("int")
-    return shared.where(rarest > 0).select("short", F.explode(F.slice("shared", F.lit(1), rarest)).alias("entry")).select("short", F.col("entry.gram").alias("key"))
+    rare = shared.where(rarest > 0).select("short", F.explode(F.slice("shared", F.lit(1), rarest)).alias("entry"))
+    return stored(rare.select("short", F.col("entry.gram").alias("key")))
 
 
 def _families(entries: DataFrame) -> DataFrame:
-    """``short, family`` for sets that share a key with another (``entries``: short, key)."""
-    hub = F.min("short").over(Window.partitionBy("key"))
-    edges = entries.select(F.col("short").alias("a"), hub.alias("b"))
+    """``short, family`` for sets that share a key with another (``entries``: short, key).
+
+    The least set of each shared key is found by partial sums and joined back, so
+    that the sets of a frequent key need not meet in one task.
+    """
+    hubs = entries.groupBy("key").agg(F.min("short").alias("hub"), F.max("short").alias("last")).where("hub < last")
+    hubs = stored(hubs.select("key", "hub"))
+    edges = only(entries, "key", hubs).join(hubs, "key").select(F.col("short").alias("a"), F.col("hub").alias("b"))
     return connected_components(edges).select(F.col("node").alias("short"), F.col("root").alias("family"))
 
 
