@@ -326,6 +326,17 @@ def expert_growth_curves(spark: SparkSession, location: str) -> DataFrame:
     return ex.expert_growth_curves(s.early_600, s.vote_counts, s.src.questions, s.src.tags, s.params)
 
 
+# Forecast.
+def newcomer_dataset(spark: SparkSession, location: str) -> DataFrame:
+    """Features of members past their first 120 days whose 600-day label is still unknown."""
+    return _stages(spark, location).newcomer_dataset
+
+
+def newcomer_expert_forecast(spark: SparkSession, location: str) -> DataFrame:
+    """Newcomers ranked by their chance of becoming an expert, beside the scores of known members."""
+    return _stages(spark, location).expert_forecast
+
+
 # Reports.
 def weekly_tag_activity(spark: SparkSession, location: str) -> DataFrame:
     """Weekly questions, answers and votes per hot tag."""

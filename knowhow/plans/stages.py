@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from knowhow.config import Params
 from knowhow.operators import features as ft
+from knowhow.operators import forecast as fc
 from knowhow.operators import graph as gr
 from knowhow.operators import hindsight as hs
 from knowhow.operators import ratings as rt
@@ -259,6 +260,17 @@ class Stages:
     def expert_dataset(self) -> DataFrame:
         return ft.expert_dataset(self.base_features, self.pagerank_at_judge_date, self.rating_at_judge_date)
 
+    # Forecast.
+    @property
+    def newcomer_dataset(self) -> DataFrame:
+        """Features of members without a label yet; graphs, rosters and replays still include the older ones."""
+        everyone = Stages(self.src, fc.newcomer_params(self.params))
+        return fc.newcomer_dataset(everyone.expert_dataset, self.src.users, self.params)
+
+    @property
+    def expert_forecast(self) -> DataFrame:
+        return fc.expert_forecast(self.expert_dataset, self.newcomer_dataset, self.params)
+
 
 def project(df: DataFrame, columns: list[str]) -> DataFrame:
     """Select the named columns in order."""
