@@ -28,6 +28,7 @@ def groups(sets, similarity):
 def test_groups_equal_brute_force(spark, monkeypatch, width, similarity):
     # Small nodes and blocks, so that few documents reach the large ones as well.
     monkeypatch.setattr(chosen_path, "SMALL_NODE", 6)
+    monkeypatch.setattr(chosen_path, "TASK_NODE", 60)
     monkeypatch.setattr(chosen_path, "BLOCK_DOCUMENTS", 16)
     pick, texts = random.Random(7), ["", None, " \n"]
     for copies in [1] * 30 + [3] * 20 + [40, 90]:
@@ -43,6 +44,16 @@ def test_groups_equal_brute_force(spark, monkeypatch, width, similarity):
     assert found == {i: (len(s), r) for i, (s, r) in enumerate(zip(sets, groups(sets, similarity)))}
 
 
+def test_one_round_takes_documents_down_their_trees(spark, monkeypatch):
+    """Documents that share half of their words meet in large nodes; a task parts them all, without a round for each level."""
+    pick, rounds = random.Random(3), []
+    common = [f"common{i}" for i in range(100)]
+    rows = [(i, " ".join(common + [str(pick.random()) for _ in range(40)]), "x", "y") for i in range(600)]
+    monkeypatch.setattr(chosen_path, "stored", lambda df: rounds.append(df) or df.localCheckpoint())
+    chosen_path.near_copies(spark.createDataFrame(rows, SCHEMA), 1, Fraction(4, 5)).count()
+    assert len(rounds) < 15
+
+
 def test_odd_rows(spark):
     rows = [(1, "a b c"), (1, "a b c"), (1, "other words here"), (None, "A b C"), (None, "alone at last"), (5, None), (6, None)]
     df = spark.createDataFrame([(*r, "x", "y") for r in rows], SCHEMA)
