@@ -386,6 +386,27 @@ def test_sequential_pagerank_warm_start_and_fallback(spark):
     assert gr.sequential_pagerank_timeline(cum, p, max_iterations=1).count() == 0
 
 
+def test_pagerank_of_weeks_needs_no_graph_for_each_week(spark, monkeypatch):
+    """Weekly edges give the values of the weekly graphs, within a task and for tags too large for one."""
+    rows = [("t", -2, 2, 1, 1), ("t", 1, 3, 1, 2), ("t", 1, 3, 2, 1), ("t", 20, 1, 3, 4), ("u", 14, 5, 6, 2), ("u", 99, 6, 5, 1)]
+    weekly = spark.createDataFrame(rows, "tag string, week int, src long, tar long, weight long")
+    p = PARAMS.with_(as_of=date(2010, 7, 1))
+    assert 20 < p.n_weeks < 99
+
+    def values(df):
+        return {(r.tag, r.week, r.user_id, r.n_nodes): round(r.pagerank, 7) for r in df.collect()}
+
+    graphs = rk.cumulative_edges(weekly, p).persist()
+    timeline, sequential = values(gr.pagerank_timeline(graphs, p)), values(gr.sequential_pagerank_timeline(graphs, p))
+    some = values(gr.pagerank_timeline(graphs.where("week BETWEEN 3 AND 18"), p))
+    bounded = p.with_(pagerank=PageRankParams(max_local_edges=3))
+    assert values(gr.pagerank_of_weeks(weekly, bounded, 3, 18)) == some
+    monkeypatch.setattr(gr, "cumulative_edges", None)  # from here on, no graph is made for each week
+    assert values(gr.pagerank_of_weeks(weekly, p)) == timeline
+    assert values(gr.pagerank_of_weeks(weekly, p, 3, 18)) == some
+    assert values(gr.sequential_pagerank_of_weeks(weekly, p)) == sequential
+
+
 def test_sequential_pagerank_of_large_graphs_equals_small_ones(spark):
     rows = [("t", w, 2, 1, 1) for w in range(3)] + [("t", w, 3, 1, 3) for w in (1, 2)] + [("t", 2, 3, 2, 1), ("u", 1, 5, 6, 2), ("u", 2, 5, 6, 2)]
     cum = spark.createDataFrame(rows, "tag string, week int, src long, tar long, weight long")
