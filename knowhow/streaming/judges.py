@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from knowhow.config import Params
 from knowhow.plans.runs import judged_values
+from knowhow.session import checkpoint_root
 from knowhow.sources import store as st
 from knowhow.streaming.graph import SnapshotWriter, stream_pagerank_snapshots
 from knowhow.streaming.incremental import closed_week_edges
@@ -29,12 +30,14 @@ class JudgedMembers:
     """Both streams and the values stored from them below ``store``.
 
     ``judges`` has the members with their judge date and week, ``roster`` all who
-    are rated under a tag.
+    are rated under a tag. Both are stored first, as every run that closes weeks
+    reads them.
     """
 
     def __init__(self, store: str, judges: DataFrame, roster: DataFrame, params: Params):
         self.spark, self.store, self.params = judges.sparkSession, store.rstrip("/"), params
-        self.judges, self.roster = judges, roster
+        checkpoint_root(self.spark)
+        self.judges, self.roster = judges.checkpoint(), roster.checkpoint()
 
     def _through(self) -> int:
         """The last week whose members are stored."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from knowhow.functions.time import week_of_ts
 from knowhow.plans.runs import judged_values
-from knowhow.plans.stages import Stages
+from knowhow.plans.stages import Stages, example_params
 from knowhow.streaming.judges import JudgedMembers
 from tests.compare import canonical
 
@@ -44,3 +44,11 @@ def test_members_come_once_as_their_week_closes(spark, tiny_dir):
     batch = judged_values(judges, s.pagerank_timeline, s.rating_replay, roster, s.params)
     early = F.col("week") <= closed
     assert _rows(rows.join(judges.where(early), ["tag", "user_id", "judge_date"])) == _rows(batch.join(judges.where(early), ["tag", "user_id", "judge_date"]))
+
+
+def test_members_are_derived_once(spark):
+    """Each run that closes weeks reads the members; their tables are not derived from the sources again."""
+    members = spark.range(3).selectExpr("'t' AS tag", "id AS user_id", "current_date() AS judge_date", "1 AS week").distinct()
+    judged = JudgedMembers(tempfile.mkdtemp(prefix="run-"), members, members.drop("week"), example_params())
+    for table in (judged.judges, judged.roster):
+        assert "Aggregate" not in table._jdf.queryExecution().toString()
