@@ -41,3 +41,9 @@ def test_top_experts_limit_rows_before_the_shuffle(spark, tiny_dir):
 
     plan = _plan(jobs.top_experts_per_tag(spark, tiny_dir))
     assert "WindowGroupLimit" in plan and "Partial" in plan
+
+
+def test_training_set_derives_votes_and_texts_once(spark, tiny_dir):
+    s = Stages.from_location(spark, tiny_dir)
+    plan = _plan(s.expert_dataset)
+    assert "vote_type_id" not in plan and "body#" not in plan  # read from stored tables

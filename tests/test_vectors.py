@@ -407,6 +407,21 @@ def test_pagerank_of_weeks_needs_no_graph_for_each_week(spark, monkeypatch):
     assert values(gr.sequential_pagerank_of_weeks(weekly, p)) == sequential
 
 
+def test_pagerank_of_weeks_returns_only_the_judged_users(spark):
+    """All values of all weeks are many times the edges, so only those asked for leave the tasks."""
+    rows = [("t", 1, 2, 1, 1), ("t", 1, 3, 1, 2), ("t", 1, 3, 3, 1), ("t", 20, 1, 3, 4), ("u", 14, 5, 6, 2)]
+    weekly = spark.createDataFrame(rows, "tag string, week int, src long, tar long, weight long")
+    # Twice the same; on an edge to itself; before the tag's first edge; not in the graph; outside the weeks; unknown tag.
+    asked = [("t", 2, 1), ("t", 2, 1), ("t", 1, 3), ("u", 3, 5), ("t", 20, 9), ("t", 99, 1), ("v", 2, 1), ("u", 15, 6)]
+    judges = spark.createDataFrame(asked, "tag string, week int, user_id long")
+    p = PARAMS.with_(as_of=date(2010, 7, 1))
+    every = {(r.tag, r.week, r.user_id): (r.n_nodes, pytest.approx(r.pagerank)) for r in gr.pagerank_of_weeks(weekly, p).collect()}
+    for bound in (100, 3):  # the second sends tag t the way of large ones
+        found = gr.pagerank_of_weeks(weekly, p.with_(pagerank=PageRankParams(max_local_edges=bound)), judges=judges).collect()
+        assert sorted((r.tag, r.week, r.user_id) for r in found) == [("t", 1, 3), ("t", 2, 1), ("u", 15, 6)]
+        assert all((r.n_nodes, r.pagerank) == every[r.tag, r.week, r.user_id] for r in found)
+
+
 def test_sequential_pagerank_of_large_graphs_equals_small_ones(spark):
     rows = [("t", w, 2, 1, 1) for w in range(3)] + [("t", w, 3, 1, 3) for w in (1, 2)] + [("t", 2, 3, 2, 1), ("u", 1, 5, 6, 2), ("u", 2, 5, 6, 2)]
     cum = spark.createDataFrame(rows, "tag string, week int, src long, tar long, weight long")
