@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from knowhow.operators import forecast as fc
+from knowhow.operators import scores as sc
+from knowhow.operators import text as tx
 from knowhow.operators.experts import FEATURES
 from knowhow.operators.features import DATASET_COLUMNS
 from knowhow.plans.stages import EXAMPLE_AS_OF, Stages, example_params
@@ -65,3 +67,14 @@ def test_newcomers_have_no_label_yet(spark, small_dir):
     assert str(signed_up[0]) > "2010-04-10 00:00:00" and str(signed_up[1]) <= "2011-08-03 00:00:00"
     assert EXAMPLE_AS_OF == s.params.as_of
     assert new.join(s.user_tag_scores, new["id"] == F.col("user_id"), "left_semi").isEmpty()
+
+
+def test_newcomers_and_members_share_votes_and_texts(spark, tiny_dir, monkeypatch):
+    """Both groups' features come from one count of the votes and one reading of the texts."""
+    read = []
+    for module, name in ((sc, "vote_counts"), (tx, "content_quality")):
+        monkeypatch.setattr(module, name, lambda *args, run=getattr(module, name), name=name: read.append(name) or run(*args))
+    monkeypatch.setattr(fc, "expert_forecast", lambda dataset, newcomers, params: dataset)
+    s = Stages.from_location(spark, tiny_dir)
+    assert s.expert_forecast.columns == DATASET_COLUMNS
+    assert sorted(read) == ["content_quality", "vote_counts"]
